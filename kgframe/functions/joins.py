@@ -1,0 +1,18 @@
+"""Join helpers: broadcast only what is proven small, split hot keys otherwise."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dictionary (rows) that is shipped to every task; beyond it the join shuffles.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint a broadcast for ``df`` only when it has at most ``max_rows`` rows.
+
+    The check runs a bounded count (it stops reading after ``max_rows + 1`` rows). Larger
+    inputs fall back to a shuffled join, which adaptive execution may still convert."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
