@@ -21,8 +21,12 @@ ID_KINDS = ("classes", "related", "properties")
 
 
 def unique_requests(requests: DataFrame, *kinds: str) -> DataFrame:
-    """Requests of the given kinds, exact resubmissions (same request_id) counted once."""
-    return requests.where(F.col("kind").isin(*kinds)).dropDuplicates(["request_id"])
+    """Requests of the given kinds, resubmissions counted once.
+
+    A resubmission repeats its request row exactly (same request_id, same fields), so a
+    hash distinct over the fields a lookup needs removes it, with map-side combining."""
+    return (requests.where(F.col("kind").isin(*kinds))
+            .select("request_id", "kind", "subject", "relation").distinct())
 
 
 def name_key(c) -> Column:

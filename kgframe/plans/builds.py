@@ -192,9 +192,9 @@ def full_build(spark: SparkSession, folder: str, out: str | None = None,
         summary.append((name, state))
         return df
 
-    parsed = step("parsed_dump", lambda p: _write(D.parse_dump(inp.dump_lines).drop("json"), p))
+    parsed = step("parsed_dump", lambda p: _write(D.parse_dump(D.spread(inp.dump_lines)).drop("json"), p))
     entities = D.accepted_entities(parsed)
-    step("rejects", lambda p: _write(D.rejected_lines(parsed, inp.dump_lines), p))
+    step("rejects", lambda p: _write(D.rejected_lines(parsed), p))
     step("entities", lambda p: _write(entities, p))
     ents = spark.read.parquet(f"{out}/entities")
     stats = C.item_stats(ents)

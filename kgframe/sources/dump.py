@@ -12,16 +12,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kgframe import schema as S
+from kgframe.functions.text import trim_control
 
 MAP_FIELDS = ("labels", "descriptions", "aliases", "sitelinks", "claims")
 
 
-def scan_dump(lines: DataFrame) -> DataFrame:
+def scan_dump(lines: DataFrame, keep_raw: bool = False) -> DataFrame:
     """One JSON text per entity line: drop one trailing carriage return, then one trailing
-    comma; drop lines that are then empty, ``[`` or ``]``. Broken JSON is kept here."""
-    cleaned = F.regexp_replace(F.regexp_replace(F.col("line"), "\r\\z", ""), ",\\z", "")
-    return (lines.select("line_no", cleaned.alias("json"))
-            .where(~F.col("json").isin("", "[", "]")))
+    comma; drop lines that are then empty, ``[`` or ``]``. Broken JSON is kept here.
+
+    With ``keep_raw`` the stored ``line`` is kept beside ``json``."""
+    no_cr = _drop_last(F.col("line"), "\r")
+    cleaned = _drop_last(no_cr, ",")
+    cols = ["line_no", cleaned.alias("json")] + (["line"] if keep_raw else [])
+    return lines.select(*cols).where(~F.col("json").isin("", "[", "]"))
+
+
+def _drop_last(c: Column, ch: str) -> Column:
+    """``c`` without one trailing ``ch`` (a plain suffix test, cheaper than a regex)."""
+    return F.when(c.endswith(ch), F.substring(c, F.lit(1), F.length(c) - 1)).otherwise(c)
+
+
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread a coarse input over the cluster before the CPU-heavy parse.
+
+    Large inputs already arrive in many more splits than there are cores and are left as
+    they are (no shuffle). Only an input with fewer splits than the default parallelism,
+    which is small by construction, is redistributed round-robin."""
+    want = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < want:
+        return lines.repartition(want)
+    return lines
 
 
 def _shape(raw: Column) -> Column:
@@ -100,7 +121,7 @@ def parse_json_entities(texts: DataFrame, json_col: str = "json") -> DataFrame:
         reason.isNull().alias("accepted"),
         reason.alias("reason"),
         t["id"].alias("id"),
-        F.lower(F.trim(t["type"])).alias("type"),
+        F.lower(trim_control(t["type"])).alias("type"),
         t["datatype"].alias("datatype"),
         t["lastrevid"].try_cast("bigint").alias("lastrevid"),
         F.try_to_timestamp(t["modified"], F.lit("yyyy-MM-dd'T'HH:mm:ssX")).alias("modified"),
@@ -114,8 +135,12 @@ def parse_json_entities(texts: DataFrame, json_col: str = "json") -> DataFrame:
 
 
 def parse_dump(lines: DataFrame) -> DataFrame:
-    """Scan and parse dump lines: ``(line_no, json, accepted, reason, <entity columns>)``."""
-    return parse_json_entities(scan_dump(lines))
+    """Scan and parse dump lines: ``(line_no, json, line, accepted, reason, <entity columns>)``.
+
+    ``line``, the raw line as stored, is kept for rejected lines only (null otherwise), so
+    rejects can be reviewed without joining back to the dump."""
+    parsed = parse_json_entities(scan_dump(lines, keep_raw=True))
+    return parsed.withColumn("line", F.when(~F.col("accepted"), F.col("line")))
 
 
 def accepted_entities(parsed: DataFrame) -> DataFrame:
@@ -123,10 +148,9 @@ def accepted_entities(parsed: DataFrame) -> DataFrame:
     return parsed.where("accepted").select(*S.ENTITY_COLUMNS)
 
 
-def rejected_lines(parsed: DataFrame, lines: DataFrame) -> DataFrame:
+def rejected_lines(parsed: DataFrame) -> DataFrame:
     """Rejected entity lines with the raw line as stored: ``(line_no, line, reason)``."""
-    bad = parsed.where(~F.col("accepted")).select("line_no", "reason")
-    return bad.join(lines.select("line_no", "line"), "line_no").select("line_no", "line", "reason")
+    return parsed.where(~F.col("accepted")).select("line_no", "line", "reason")
 
 
 def entity_table_view(entities: DataFrame) -> DataFrame:
@@ -136,9 +160,3 @@ def entity_table_view(entities: DataFrame) -> DataFrame:
         F.transform_values("sitelinks", lambda k, v: v["title"]).alias("sitelinks"),
         "statement_count",
     )
-
-
-def write_entities(parsed: DataFrame, entity_path: str, rejects_path: str, lines: DataFrame) -> None:
-    """Write the entity table and its rejects beside it (both replaced)."""
-    accepted_entities(parsed).write.mode("overwrite").parquet(entity_path)
-    rejected_lines(parsed, lines).write.mode("overwrite").parquet(rejects_path)

@@ -86,7 +86,7 @@ class Inputs:
 
     def parsed_dump(self) -> DataFrame:
         """Every cleaned dump line with ``accepted``, ``reason`` and the entity columns."""
-        return self._materialise("dump", lambda: D.parse_dump(self.dump_lines).drop("json"))
+        return self._materialise("dump", lambda: D.parse_dump(D.spread(self.dump_lines)).drop("json"))
 
     def entities(self) -> DataFrame:
         """The entity table: one row per accepted dump line."""
@@ -94,14 +94,14 @@ class Inputs:
 
     def dump_rejects(self) -> DataFrame:
         """Rejected dump lines: ``(line_no, line, reason)``."""
-        return D.rejected_lines(self.parsed_dump(), self.dump_lines)
+        return D.rejected_lines(self.parsed_dump())
 
     def parsed_property_items(self) -> DataFrame:
         """Every property_items row parsed: ``pid``, ``accepted``, ``reason``, entity columns.
 
         Rows with a null item are rejected as well."""
         def build():
-            src = self.property_items.select("pid", F.col("item").alias("json"))
+            src = D.spread(self.property_items.select("pid", F.col("item").alias("json")))
             parsed = D.parse_json_entities(src)
             return parsed.withColumn(
                 "reason", F.when(F.col("json").isNull(), F.lit("no entity text")).otherwise(F.col("reason"))

@@ -29,7 +29,7 @@ def _write_batch(out: str):
         written = batch.sparkSession.read.parquet(f"{out}/parsed/batch={batch_id}")
         D.entity_table_view(D.accepted_entities(written)).write.mode("overwrite").parquet(
             f"{out}/entities/batch={batch_id}")
-        D.rejected_lines(written, batch).write.mode("overwrite").parquet(f"{out}/rejects/batch={batch_id}")
+        D.rejected_lines(written).write.mode("overwrite").parquet(f"{out}/rejects/batch={batch_id}")
     return write
 
 
