@@ -8,8 +8,48 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kgframe import schema as S
-from kgframe.functions.text import (code_points, is_blank, numeric_id, preferred_list, preferred_value,
-                                    trim_control)
+from kgframe.functions.text import code_points, is_blank, numeric_id, preferred_value, trim_control
+from kgframe.sources.dump import ACCEPTED_ENTITIES_SQL
+
+# Reference SQL (DuckDB, over the input tables as views) for some catalogue jobs.
+ITEMS_SQL = f"""
+SELECT line_no, id, TRY_CAST(CASE WHEN regexp_full_match(id, 'Q[0-9]+') THEN substring(id, 2) END AS BIGINT) AS num_id
+FROM ({ACCEPTED_ENTITIES_SQL}) e WHERE type = 'item'
+"""
+
+PROPERTIES_SQL = f"""
+SELECT line_no, id, TRY_CAST(CASE WHEN regexp_full_match(id, 'P[0-9]+') THEN substring(id, 2) END AS BIGINT) AS num_id
+FROM ({ACCEPTED_ENTITIES_SQL}) e WHERE type = 'property'
+"""
+
+
+def _preferred_text_sql(field: str) -> str:
+    return (f"coalesce(json_extract_string(json, '$.{field}.en.value'), "
+            f"json_extract_string(json, '$.{field}.\"' || list_min(json_keys(json, '$.{field}')) || '\".value'))")
+
+
+# Numbered items with their display name and description (English, else smallest language code).
+NAMED_ITEMS_SQL = f"""
+SELECT line_no, id, TRY_CAST(substring(id, 2) AS BIGINT) AS num_id, json,
+       coalesce({_preferred_text_sql("labels")}, '') AS name,
+       coalesce({_preferred_text_sql("descriptions")}, '') AS description
+FROM ({ACCEPTED_ENTITIES_SQL}) e
+WHERE type = 'item' AND regexp_full_match(id, 'Q[0-9]+') AND TRY_CAST(substring(id, 2) AS BIGINT) IS NOT NULL
+"""
+
+ALIAS_OCCURRENCES_SQL = f"""
+SELECT alias, num_id AS id FROM (
+  SELECT num_id, unnest(json_extract_string(json, '$.aliases.en[*].value')) AS alias FROM ({NAMED_ITEMS_SQL}) n
+) o WHERE alias IS NOT NULL
+"""
+
+ALIAS_INDEX_SQL = f"""
+SELECT alias, list(id ORDER BY id) AS ids FROM ({ALIAS_OCCURRENCES_SQL}) o GROUP BY alias
+"""
+
+MAX_ALIAS_LENGTH_SQL = f"""
+SELECT CAST(max(length(alias)) AS INTEGER) AS max_length FROM ({ALIAS_OCCURRENCES_SQL}) o
+"""
 
 
 def items(entities: DataFrame) -> DataFrame:

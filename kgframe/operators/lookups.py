@@ -16,9 +16,18 @@ from pyspark.sql import functions as F
 
 from kgframe import schema as S
 from kgframe.functions.text import digits_only, numeric_id
+from kgframe.operators.catalog import NAMED_ITEMS_SQL
 
 ID_KINDS = ("classes", "related", "properties")
 
+# Reference SQL (DuckDB, over the input tables as views) for name requests.
+ENTITIES_BY_NAME_SQL = f"""
+SELECT r.request_id, n.id, n.name, n.description
+FROM (SELECT DISTINCT request_id, subject FROM lookup_requests
+      WHERE kind = 'name' AND subject IS NOT NULL AND subject <> '') r
+JOIN ({NAMED_ITEMS_SQL}) n ON lower(n.name) = lower(r.subject)
+"""
+
 
 def unique_requests(requests: DataFrame, *kinds: str) -> DataFrame:
     """Requests of the given kinds, resubmissions counted once.

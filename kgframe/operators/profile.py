@@ -9,8 +9,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kgframe.functions.text import CONTROL_AND_SPACE, code_points, preferred_list, preferred_value
-from kgframe.operators.catalog import numbered_items
+from kgframe.operators.catalog import NAMED_ITEMS_SQL, numbered_items
 from kgframe.operators.statements import explode_statements
+from kgframe.sources.dump import ACCEPTED_ENTITIES_SQL
+
+# Reference SQL (DuckDB, over the input tables as views) for the item profiles.
+ITEM_PROFILE_SQL = f"""
+SELECT count(*) AS items, min(num_id) AS min_id, max(num_id) AS max_id,
+       CAST(max(CASE WHEN regexp_replace(name, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') <> ''
+                     THEN length(name) END) AS INTEGER) AS max_name_length
+FROM ({NAMED_ITEMS_SQL}) n
+"""
+
+MEAN_STATEMENTS_SQL = f"""
+SELECT count(*) AS items,
+       CASE WHEN count(*) > 0 THEN CAST(sum(sc) AS BIGINT) END AS statements,
+       CASE WHEN count(*) > 0 THEN CAST(sum(sc) AS BIGINT) // count(*) END AS mean_truncated,
+       CASE WHEN count(*) > 0 THEN CAST(sum(sc) AS DOUBLE) / count(*) END AS mean_exact
+FROM (
+  SELECT coalesce(list_sum(list_transform(json_keys(json, '$.claims'),
+           lambda k: json_array_length(json, '$.claims."' || k || '"'))), 0) AS sc
+  FROM ({ACCEPTED_ENTITIES_SQL}) e WHERE type = 'item'
+) s
+"""
 
 
 def item_profile(entities: DataFrame, preferred: str = "en") -> DataFrame:

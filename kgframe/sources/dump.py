@@ -16,6 +16,44 @@ from kgframe.functions.text import trim_control
 
 MAP_FIELDS = ("labels", "descriptions", "aliases", "sitelinks", "claims")
 
+# Reference SQL (DuckDB, over a view ``dump_lines``) for the cleaned entity lines.
+DUMP_SCAN_SQL = """
+SELECT line_no, json FROM (
+  SELECT line_no,
+         CASE WHEN suffix(l1, ',') THEN substring(l1, 1, length(l1) - 1) ELSE l1 END AS json
+  FROM (SELECT line_no,
+               CASE WHEN suffix(line, chr(13)) THEN substring(line, 1, length(line) - 1) ELSE line END AS l1
+        FROM dump_lines) lines
+) cleaned
+WHERE json NOT IN ('', '[', ']')
+"""
+
+
+def _member_shape_ok_sql(field: str) -> str:
+    t = f"json_type(json, '$.{field}')"
+    return (f"(coalesce({t}, 'NULL') IN ('NULL', 'OBJECT') "
+            f"OR ({t} = 'ARRAY' AND json_array_length(json, '$.{field}') = 0))")
+
+
+def _terms_ok_sql(field: str) -> str:
+    entry = f"'$.{field}.\"' || k || '\"'"
+    return (f"coalesce(list_bool_and(list_transform(json_keys(json, '$.{field}'), lambda k: "
+            f"json_type(json, {entry}) = 'OBJECT' AND "
+            f"coalesce(json_type(json, {entry} || '.value'), 'NULL') <> 'NULL')), true)")
+
+
+# Reference SQL for the accepted entity lines: (line_no, json, id, type). Invalid JSON is
+# nulled first so that no JSON function ever sees it, whatever order the filters run in.
+ACCEPTED_ENTITIES_SQL = f"""
+SELECT line_no, json, json_extract_string(json, '$.id') AS id,
+       lower(regexp_replace(json_extract_string(json, '$.type'), '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) AS type
+FROM (SELECT line_no, CASE WHEN json_valid(json) THEN json END AS json FROM ({DUMP_SCAN_SQL}) scanned) v
+WHERE json IS NOT NULL AND json_type(json) = 'OBJECT'
+  AND json_type(json, '$.id') = 'VARCHAR' AND json_type(json, '$.type') = 'VARCHAR'
+  AND {" AND ".join(_member_shape_ok_sql(f) for f in MAP_FIELDS)}
+  AND {_terms_ok_sql("labels")} AND {_terms_ok_sql("descriptions")}
+"""
+
 
 def scan_dump(lines: DataFrame, keep_raw: bool = False) -> DataFrame:
     """One JSON text per entity line: drop one trailing carriage return, then one trailing

@@ -31,6 +31,15 @@ CSV_OPTIONS = {
 
 INDEX_LINE = "^\\[([0-9]+),(P[0-9]+)\\]\\z"
 
+# Reference SQL (DuckDB, over a view ``property_index_lines``) for the parsed index lines.
+INDEX_TEXT_SQL = """
+SELECT index, pid FROM (
+  SELECT TRY_CAST(regexp_extract(line, '^\\[([0-9]+),(P[0-9]+)\\]$', 1) AS INTEGER) AS index,
+         regexp_extract(line, '^\\[([0-9]+),(P[0-9]+)\\]$', 2) AS pid
+  FROM property_index_lines WHERE regexp_full_match(line, '\\[[0-9]+,P[0-9]+\\]')
+) p WHERE index IS NOT NULL
+"""
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a headerless CSV folder, replacing an earlier one."""
