@@ -4,8 +4,8 @@ of subclass-of steps, with the shortest distance.
 The transitive part runs over the class graph only (subclass-of edges between items), which
 is far smaller than the item-to-class relation: a breadth-first search that extends the
 frontier by one subclass step per round and keeps only pairs not reached before, so each
-pair is found once, at its shortest distance, and cycles end. Each round's reached set is
-checkpointed to cut the lineage. Items then join their direct classes to that closure,
+pair is found once, at its shortest distance, and cycles end. Each round's new level is
+checkpointed once to cut the lineage. Items then join their direct classes to that closure,
 and a partial-then-final min per (item, class) keeps the shortest path.
 """
 
@@ -41,20 +41,27 @@ def item_edges(entities: DataFrame) -> DataFrame:
 
 def class_ancestors(subclass_edges: DataFrame, start: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """(cls, anc, steps): every class reachable from each start class by subclass edges,
-    with the fewest steps (0 for the class itself)."""
-    frontier = start.select(F.col("cls"), F.col("cls").alias("anc")).distinct()
-    reached = frontier.withColumn("steps", F.lit(0)).checkpoint()
-    frontier = reached.select("cls", "anc")
+    with the fewest steps (0 for the class itself).
+
+    Breadth-first by levels: level k holds the pairs first reached in k steps. Each level is
+    checkpointed once (so lineage stays one level deep and a lost executor only costs the
+    current round); a new pair is one not in any earlier level."""
+    level = start.select(F.col("cls"), F.col("cls").alias("anc")).distinct().checkpoint()
+    levels = [level.withColumn("steps", F.lit(0))]
+    seen = level
     sub = subclass_edges.select(F.col("src").alias("anc"), F.col("dst").alias("next"))
     for step in range(1, max_rounds + 1):
-        nxt = (frontier.join(sub, "anc").select("cls", F.col("next").alias("anc")).distinct()
-               .join(reached.select("cls", "anc"), ["cls", "anc"], "left_anti"))
-        nxt = nxt.checkpoint()
+        nxt = (level.join(sub, "anc").select("cls", F.col("next").alias("anc")).distinct()
+               .join(seen, ["cls", "anc"], "left_anti")).checkpoint()
         if nxt.isEmpty():
             break
-        reached = reached.unionByName(nxt.withColumn("steps", F.lit(step))).checkpoint()
-        frontier = nxt
-    return reached
+        levels.append(nxt.withColumn("steps", F.lit(step)))
+        seen = seen.unionByName(nxt)
+        level = nxt
+    out = levels[0]
+    for lv in levels[1:]:
+        out = out.unionByName(lv)
+    return out
 
 
 def class_closure(entities: DataFrame) -> DataFrame:

@@ -391,3 +391,21 @@ def test_property_index_join(spark, folder):
             for i in idx.get(k, []):
                 expected.append((ln, brute.num(e["id"], "Q"), k, i))
     assert bag(rows(statements.property_index_join(spark, folder))) == bag(expected)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_entity_statements(spark, folder):
+    by_entity = defaultdict(list)
+    for _, e in entity_rows(folder):
+        for k, s in brute.statements(e):
+            ms, dv = brute.value_snak(s)
+            v = dv.get("value") if isinstance(dv, dict) else None
+            by_entity[e["id"]].append((s.get("id"), brute.num(k, "P"), s.get("rank") or "normal",
+                                       ms.get("snaktype"), ms.get("datatype"), jvalue(v)))
+    expected = []
+    for rid, subj, _ in brute.unique_requests(folder, "properties"):
+        q = brute.digits(subj)
+        if q is not None:
+            expected += [(rid,) + r for r in by_entity.get(f"Q{q}", [])]
+    got = [r[:6] + (jnorm(r[6]),) for r in rows(lookups.entity_statements(spark, folder))]
+    assert bag(got) == bag(expected)
