@@ -232,3 +232,15 @@ def alias_index(entities: DataFrame, language: str = "en") -> DataFrame:
 def max_alias_length(entities: DataFrame, language: str = "en") -> DataFrame:
     """Longest alias in ``language`` over numbered items, in code points (null if none)."""
     return alias_occurrences(entities, language).agg(F.max(code_points("alias")).cast("int").alias("max_length"))
+
+
+def latest_entities(entities: DataFrame) -> DataFrame:
+    """One row per entity id: the line with the highest revision (a later line wins a tie or
+    a missing revision), with the number of accepted lines carrying that id.
+
+    A map-side partial max per id runs before the shuffle, so an id repeated on many lines
+    costs one row per task."""
+    order = F.struct(F.coalesce("lastrevid", F.lit(-1)).alias("rev"), F.col("line_no"))
+    best = F.max_by(F.struct("line_no", "type", "lastrevid", "modified"), order)
+    agg = entities.groupBy("id").agg(best.alias("b"), F.count(F.lit(1)).alias("versions"))
+    return agg.select("id", "b.line_no", "b.type", "b.lastrevid", "b.modified", "versions")

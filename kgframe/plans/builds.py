@@ -221,3 +221,16 @@ def full_build(spark: SparkSession, folder: str, out: str | None = None,
         p = f"{out}/{name}" if name != "statements" else f"{out}/statements/item_statements"
         counts.append((name, spark.read.parquet(p).count(), state))
     return spark.createDataFrame(counts, "table string, rows bigint, state string")
+
+
+def shard_balance(spark: SparkSession, folder: str, shards: int = S.DEFAULT_SHARDS) -> DataFrame:
+    """Per statement shard: statement rows, distinct items and the item id range, to weigh
+    the cost of a shard count before building with it."""
+    ents = Inputs(spark, folder).entities()
+    stats = C.item_stats(ents)
+    st = ST.item_statements(ents).select("qid")
+    st = st.withColumn("__index", C.scaled_index_column(F.col("qid"), stats))
+    st = st.withColumn("shard", C.shard_column("__index", stats, shards))
+    return (st.groupBy("shard")
+            .agg(F.count(F.lit(1)).alias("statements"), F.countDistinct("qid").alias("items"),
+                 F.min("qid").alias("min_qid"), F.max("qid").alias("max_qid")))

@@ -69,3 +69,8 @@ def max_first_alias_length(spark: SparkSession, folder: str) -> DataFrame:
 
 def max_statement_id_length(spark: SparkSession, folder: str) -> DataFrame:
     return P.max_statement_id_length(Inputs(spark, folder).property_entities())
+
+
+def latest_entities(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest revision of every entity of the dump."""
+    return C.latest_entities(Inputs(spark, folder).entities())

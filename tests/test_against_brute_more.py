@@ -409,3 +409,31 @@ def test_entity_statements(spark, folder):
             expected += [(rid,) + r for r in by_entity.get(f"Q{q}", [])]
     got = [r[:6] + (jnorm(r[6]),) for r in rows(lookups.entity_statements(spark, folder))]
     assert bag(got) == bag(expected)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_latest_entities(spark, folder):
+    best, count = {}, Counter()
+    for ln, _, e in brute.entities(folder):
+        rev = e.get("lastrevid")
+        rev = int(rev) if isinstance(rev, int) or (isinstance(rev, str) and rev.isdigit()) else -1
+        count[e["id"]] += 1
+        if e["id"] not in best or (rev, ln) > best[e["id"]][0]:
+            best[e["id"]] = ((rev, ln), e["type"])
+    expected = [(i, k[1], t, count[i]) for i, (k, t) in best.items()]
+    assert bag(rows(catalog.latest_entities(spark, folder), ["id", "line_no", "type", "versions"])) == bag(expected)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_shard_balance(spark, folder):
+    from kgframe.plans import builds
+    c, m, x = brute.stats(folder)
+    w = max(c // 10, 1)
+    per = defaultdict(list)
+    for q, *_ in brute.item_statements(folder):
+        i = brute.scaled(q, c, m, x)
+        s = min(max(int((i - 1) / w) if i - 1 >= 0 else 0, 0), 9)
+        per[s].append(q)
+    expected = [(s, len(qs), len(set(qs)), min(qs), max(qs)) for s, qs in per.items()]
+    assert bag(rows(builds.shard_balance(spark, folder), ["shard", "statements", "items", "min_qid", "max_qid"])) \
+        == bag(expected)
