@@ -21,7 +21,6 @@ from kgframe.operators import statements as ST
 from kgframe.plans.statements import item_bitmaps, property_index_file
 from kgframe.session import scratch_path
 from kgframe.sources import dump as D
-from kgframe.sources import sinks
 from kgframe.sources.inputs import Inputs
 
 STATEMENT_COLUMNS = ["qid", "property_id", "snak_code", "datatype_code", "value_type_code", "names", "values"]

@@ -10,7 +10,6 @@ any point neither loses nor duplicates a line.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kgframe.session import scratch_path

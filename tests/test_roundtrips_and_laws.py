@@ -129,10 +129,11 @@ def test_bitmap_positions_63_and_64(spark):
 def test_csv_record_rebuilding_matches_python_csv(spark):
     # Invented export lines: a quoted newline splits one record over two lines.
     lines = [("f", "p0", 0, '1,Q1,"a,b",x'), ("f", "p0", 1, '2,Q2,"multi'), ("f", "p0", 2, 'line",y'),
-             ("f", "p0", 3, ',,'), ("f", "p0", 4, '"only'), ("f", "p1", 0, '3,Q3,"""q""",z')]
+             ("f", "p0", 3, ',,'), ("f", "p0", 4, '"only'), ("f", "p0", 5, '4,Q4,x,y'),
+             ("f", "p1", 0, '3,Q3,"""q""",z')]
     df = spark.createDataFrame(lines, "folder string, file_name string, line_no bigint, line string")
-    recs = X.csv_records(df).withColumn("fields", X.csv_fields(F.col("record")))
+    recs = X.csv_records(df).withColumn("fields", F.when(~F.col("broken"), X.csv_fields(F.col("record"))))
     got = sorted((r["file_name"], r["line_no"], tuple(r["fields"]) if r["fields"] is not None else None)
                  for r in recs.collect())
     assert got == [("p0", 0, ("1", "Q1", "a,b", "x")), ("p0", 1, ("2", "Q2", "multi\nline", "y")),
-                   ("p0", 3, ("", "", "")), ("p0", 4, None), ("p1", 0, ("3", "Q3", '"q"', "z"))]
+                   ("p0", 3, ("", "", "")), ("p0", 4, None), ("p0", 5, None), ("p1", 0, ("3", "Q3", '"q"', "z"))]
