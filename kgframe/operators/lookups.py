@@ -38,10 +38,23 @@ def unique_requests(requests: DataFrame, *kinds: str) -> DataFrame:
             .select("request_id", "kind", "subject", "relation").distinct())
 
 
-def name_key(c) -> Column:
-    """Case-insensitive match key; null for a null or empty text, which never matches."""
+# Name matching modes: 'lower' compares lower-cased texts (the default), 'exact' compares
+# texts as they are, 'ci_ai' ignores case and accents through the UNICODE_CI_AI collation.
+MATCH_MODES = ("lower", "exact", "ci_ai")
+
+
+def name_key(c, mode: str = "lower") -> Column:
+    """Match key of a name; null for a null or empty text, which never matches."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.when(c.isNotNull() & (c != ""), F.lower(c))
+    if mode == "lower":
+        key = F.lower(c)
+    elif mode == "exact":
+        key = c
+    elif mode == "ci_ai":
+        key = F.collate(c, "UNICODE_CI_AI")
+    else:
+        raise ValueError(f"match mode must be one of {MATCH_MODES}")
+    return F.when(c.isNotNull() & (c != ""), key)
 
 
 def id_requests(requests: DataFrame, *kinds: str) -> DataFrame:
@@ -51,14 +64,15 @@ def id_requests(requests: DataFrame, *kinds: str) -> DataFrame:
             .where(F.col("qid").isNotNull()))
 
 
-def entities_by_name(requests: DataFrame, names: DataFrame) -> DataFrame:
-    """For each name request, every catalogue row whose name equals the subject, ignoring case.
+def entities_by_name(requests: DataFrame, names: DataFrame, mode: str = "lower") -> DataFrame:
+    """For each name request, every catalogue row whose name equals the subject, ignoring case
+    (or as ``mode`` says).
 
     ``names`` has columns id, name, description (one row per catalogue row)."""
     req = (unique_requests(requests, "name")
-           .select("request_id", name_key("subject").alias("key")).where(F.col("key").isNotNull()))
+           .select("request_id", name_key("subject", mode).alias("key")).where(F.col("key").isNotNull()))
     keys = req.select("key").distinct()
-    matches = (names.select(name_key("name").alias("key"), "id", "name", "description")
+    matches = (names.select(name_key("name", mode).alias("key"), "id", "name", "description")
                .join(keys, "key", "left_semi"))
     return req.join(matches, "key").select("request_id", "id", "name", "description")
 

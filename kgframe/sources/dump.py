@@ -181,6 +181,18 @@ def parse_dump(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("line", F.when(~F.col("accepted"), F.col("line")))
 
 
+class RejectedLinesError(ValueError):
+    """Raised in strict mode when the dump holds lines that are not entities."""
+
+
+def require_no_rejects(parsed: DataFrame) -> None:
+    """Strict mode: fail when any scanned line was rejected (the first few are reported)."""
+    bad = parsed.where(~F.col("accepted")).select("line_no", "reason").limit(5).collect()
+    if bad:
+        listed = ", ".join(f"line {r['line_no']}: {r['reason']}" for r in bad)
+        raise RejectedLinesError(f"rejected dump lines ({listed})")
+
+
 def accepted_entities(parsed: DataFrame) -> DataFrame:
     """The entity table: accepted rows with the entity columns."""
     return parsed.where("accepted").select(*S.ENTITY_COLUMNS)

@@ -15,10 +15,9 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="kgframe-tests-")
-    s = build_session("local[4]", shuffle_partitions=8,
-                      extra={"spark.checkpoint.dir": scratch + "/ckpt", "spark.local.dir": scratch + "/local"})
-    s.sparkContext.setCheckpointDir(scratch + "/ckpt")
+    s = build_session("local[4]", shuffle_partitions=8)
+    if not s.sparkContext.getCheckpointDir():
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="kgframe-tests-"))
     yield s
     s.stop()
 
