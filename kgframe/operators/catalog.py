@@ -216,13 +216,19 @@ def alias_occurrences(entities: DataFrame, language: str = "en") -> DataFrame:
                      F.col("num_id").alias("id"))
 
 
+def alias_postings(entities: DataFrame, language: str = "en") -> DataFrame:
+    """Flat postings (alias, id, occurrences): the alias index without the per-alias array,
+    so no row grows with the popularity of an alias. Counted with map-side combining."""
+    occ = alias_occurrences(entities, language).where(F.col("alias").isNotNull())
+    return occ.groupBy("alias", "id").agg(F.count(F.lit(1)).alias("occurrences"))
+
+
 def alias_index(entities: DataFrame, language: str = "en") -> DataFrame:
     """Inverted index: alias -> ascending ids of the items carrying it, one per occurrence.
 
     Occurrences are first counted per (alias, id) with map-side combining, so repeated
     lines and repeated aliases cost one row each before the shuffle by alias."""
-    occ = alias_occurrences(entities, language).where(F.col("alias").isNotNull())
-    postings = occ.groupBy("alias", "id").agg(F.count(F.lit(1)).alias("n"))
+    postings = alias_postings(entities, language).withColumnRenamed("occurrences", "n")
     return (postings.groupBy("alias")
             .agg(F.sort_array(F.collect_list(F.struct("id", "n"))).alias("p"))
             .select("alias", F.flatten(F.transform("p", lambda e: F.array_repeat(e["id"], e["n"].cast("int"))))

@@ -94,6 +94,7 @@ def alias_index_build(spark: SparkSession, folder: str, out: str | None = None)
     out = out or scratch_path(spark, "alias-index")
     ents = inp.entities()
     _write(C.alias_index(ents), f"{out}/alias_index")
+    _write(C.alias_postings(ents), f"{out}/alias_postings")
     _write(C.max_alias_length(ents), f"{out}/alias_stats")
     return spark.read.parquet(f"{out}/alias_index")
 
