@@ -19,7 +19,7 @@ from kgframe.session import local_dir, scratch_path
 from kgframe.sources import dump as D
 
 _LOCK = threading.Lock()
-_MATERIALISED: dict[tuple, str] = {}
+_MATERIALISED: dict[tuple, tuple] = {}
 
 
 def _fingerprint(path: str) -> tuple:
@@ -73,20 +73,27 @@ class Inputs:
 
     # Parsed tables -------------------------------------------------------------------
 
-    def _materialise(self, kind: str, build) -> DataFrame:
+    def _materialise(self, kind: str, build, partition_by: tuple[str, ...]) -> DataFrame:
+        """Write ``build()`` once per session and input, partitioned so that readers of one
+        kind of row (accepted items, properties, rejects) prune the others at the scan."""
         key = (self.spark.sparkContext.applicationId, kind, _fingerprint(self.path(
             "dump_lines" if kind == "dump" else "property_items")))
         with _LOCK:
-            out = _MATERIALISED.get(key)
-            if out is None:
+            hit = _MATERIALISED.get(key)
+            if hit is None:
                 out = scratch_path(self.spark, f"parsed-{kind}")
-                build().write.mode("overwrite").parquet(out)
-                _MATERIALISED[key] = out
-        return self.spark.read.parquet(out)
+                df = build()
+                df.write.mode("overwrite").partitionBy(*partition_by).parquet(out)
+                hit = (out, df.schema)
+                _MATERIALISED[key] = hit
+        out, schema = hit
+        # The declared schema keeps partition values as written (no type inference).
+        return self.spark.read.schema(schema).parquet(out)
 
     def parsed_dump(self) -> DataFrame:
         """Every cleaned dump line with ``accepted``, ``reason`` and the entity columns."""
-        return self._materialise("dump", lambda: D.parse_dump(D.spread(self.dump_lines)).drop("json"))
+        return self._materialise("dump", lambda: D.parse_dump(D.spread(self.dump_lines)).drop("json"),
+                                 ("accepted", "type"))
 
     def entities(self) -> DataFrame:
         """The entity table: one row per accepted dump line."""
@@ -106,7 +113,7 @@ class Inputs:
             return parsed.withColumn(
                 "reason", F.when(F.col("json").isNull(), F.lit("no entity text")).otherwise(F.col("reason"))
             ).withColumn("accepted", F.col("reason").isNull())
-        return self._materialise("property_items", build)
+        return self._materialise("property_items", build, ("accepted",))
 
     def property_entities(self) -> DataFrame:
         """Accepted rows of the raw property table with their entity columns."""
