@@ -182,21 +182,25 @@ def full_build(spark: SparkSession, folder: str, out: str | None = None,
     out = out or scratch_path(spark, "full-build")
     summary = []
 
-    def step(name: str, build) -> DataFrame:
+    def step(name: str, build, schema=None) -> DataFrame:
         path = f"{out}/{name}"
         state = "reused"
         if not committed(spark, path):
             build(path)
             state = "built"
-        df = spark.read.parquet(path)
+        reader = spark.read.schema(schema) if schema is not None else spark.read
         summary.append((name, state))
-        return df
+        return reader.parquet(path)
 
-    parsed = step("parsed_dump", lambda p: _write(D.parse_dump(D.spread(inp.dump_lines)).drop("json"), p))
-    entities = D.accepted_entities(parsed)
+    parsed_plan = D.parse_dump(D.spread(inp.dump_lines)).drop("json")
+
+    def parse(p):
+        parsed_plan.write.mode("overwrite").partitionBy("accepted", "type").parquet(p)
+    # The parsed table is the entity table: its accepted partitions are read by every later
+    # step, its rejected partition is the quarantine; nothing reads the dump again.
+    parsed = step("parsed_dump", parse, parsed_plan.schema)
     step("rejects", lambda p: _write(D.rejected_lines(parsed), p))
-    step("entities", lambda p: _write(entities, p))
-    ents = spark.read.parquet(f"{out}/entities")
+    ents = D.accepted_entities(parsed)
     stats = C.item_stats(ents)
     step("item_stats", lambda p: _write(_stats_frame(spark, stats, shards), p))
     step("item_info", lambda p: _write(C.item_info(ents, stats), p))
