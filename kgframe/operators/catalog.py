@@ -37,6 +37,37 @@ FROM ({ACCEPTED_ENTITIES_SQL}) e
 WHERE type = 'item' AND regexp_full_match(id, 'Q[0-9]+') AND TRY_CAST(substring(id, 2) AS BIGINT) IS NOT NULL
 """
 
+# Numbered items with the count, smallest and largest numeric id they are scaled by.
+ITEM_STATS_SQL = f"""
+SELECT count(*) AS c, min(num_id) AS m, max(num_id) AS x FROM ({NAMED_ITEMS_SQL}) n
+"""
+
+# trunc((c / (x - m)) * (id - m)) in doubles, dividing first; 0 when x = m.
+_SCALED_INDEX_EXPR = ("CASE WHEN s.x = s.m THEN 0 ELSE CAST(trunc((CAST(s.c AS DOUBLE) / CAST(s.x - s.m AS DOUBLE))"
+                      " * CAST(n.num_id - s.m AS DOUBLE)) AS BIGINT) END")
+
+SCALED_INDEX_SQL = f"""
+SELECT n.num_id AS id, {_SCALED_INDEX_EXPR} AS index
+FROM ({NAMED_ITEMS_SQL}) n, ({ITEM_STATS_SQL}) s
+"""
+
+RANGE_SHARDS_SQL = f"""
+SELECT id, index,
+       CAST(least(greatest(CASE WHEN index - 1 < 0 THEN 0 ELSE (index - 1) // greatest(c // 10, 1) END, 0), 9)
+            AS INTEGER) AS shard
+FROM (SELECT n.num_id AS id, {_SCALED_INDEX_EXPR} AS index, s.c FROM ({NAMED_ITEMS_SQL}) n, ({ITEM_STATS_SQL}) s) t
+"""
+
+ITEM_INFO_SQL = f"""
+SELECT {_SCALED_INDEX_EXPR} AS index, n.id, n.name, n.description
+FROM ({NAMED_ITEMS_SQL}) n, ({ITEM_STATS_SQL}) s
+"""
+
+ID_RANGE_SQL = f"""
+SELECT line_no, id, num_id, CAST(CASE WHEN num_id < 10000000 THEN 0 ELSE 1 END AS INTEGER) AS half
+FROM ({ITEMS_SQL}) i WHERE num_id IS NOT NULL
+"""
+
 ALIAS_OCCURRENCES_SQL = f"""
 SELECT alias, num_id AS id FROM (
   SELECT num_id, unnest(json_extract_string(json, '$.aliases.en[*].value')) AS alias FROM ({NAMED_ITEMS_SQL}) n
@@ -101,7 +132,8 @@ def scaled_index_column(num_id, stats: ItemStats):
     if stats.count == 0 or stats.max_id is None or stats.max_id == stats.min_id:
         return F.lit(0).cast("bigint")
     ratio = F.lit(float(stats.count)) / F.lit(float(stats.max_id - stats.min_id))
-    return (ratio * (num_id - F.lit(stats.min_id)).cast("double")).cast("bigint")
+    # try_cast: an asked id far outside the item range gets no index instead of failing.
+    return (ratio * (num_id.cast("double") - F.lit(float(stats.min_id)))).try_cast("bigint")
 
 
 def shard_column(index_col: str, stats: ItemStats, shards: int = S.DEFAULT_SHARDS):

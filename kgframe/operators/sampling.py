@@ -10,6 +10,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+from kgframe.sources.dump import ACCEPTED_ENTITIES_SQL
+
+# Reference SQL (DuckDB, over the input tables as views) for samples of 10 entities.
+DUMP_HEAD_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY line_no) - 1 AS INTEGER) AS pos, line_no, id, json
+FROM ({ACCEPTED_ENTITIES_SQL}) e ORDER BY line_no LIMIT 10
+"""
+
+DUMP_TAIL_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY line_no DESC) - 1 AS INTEGER) AS pos, line_no, id, json
+FROM ({ACCEPTED_ENTITIES_SQL}) e ORDER BY line_no DESC LIMIT 10
+"""
+
 # Largest sample whose line numbers are shipped to every task for the text lookup.
 BROADCAST_SAMPLE_LIMIT = 1_000_000
 
