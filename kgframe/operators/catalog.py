@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kgframe import schema as S
 from kgframe.functions.text import code_points, is_blank, numeric_id, preferred_value, trim_control
-from kgframe.sources.dump import ACCEPTED_ENTITIES_SQL
+from kgframe.sources.dump import ACCEPTED_ENTITIES_SQL, ACCEPTED_PROPERTY_ROWS_SQL
 
 # Reference SQL (DuckDB, over the input tables as views) for some catalogue jobs.
 ITEMS_SQL = f"""
@@ -68,6 +68,36 @@ SELECT line_no, id, num_id, CAST(CASE WHEN num_id < 10000000 THEN 0 ELSE 1 END A
 FROM ({ITEMS_SQL}) i WHERE num_id IS NOT NULL
 """
 
+_TRIM_SQL = "regexp_replace({}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+
+PROPERTY_INFO_SQL = f"""
+SELECT {_TRIM_SQL.format("pid")} AS id,
+       coalesce({_TRIM_SQL.format(_preferred_text_sql("labels"))}, '') AS name,
+       {_TRIM_SQL.format("json_extract_string(json, '$.descriptions.en.value')")} AS description
+FROM ({ACCEPTED_PROPERTY_ROWS_SQL}) p
+"""
+
+PROPERTY_ALIASES_SQL = f"""
+SELECT {_TRIM_SQL.format("pid")} AS pid, {_TRIM_SQL.format("alias")} AS alias
+FROM (SELECT pid, unnest(json_extract_string(json, '$.aliases.en[*].value')) AS alias
+      FROM ({ACCEPTED_PROPERTY_ROWS_SQL}) p) a
+"""
+
+PROPERTY_INDEX_SQL = f"""
+SELECT pid, CAST(rank() OVER (ORDER BY num) - 1 AS INTEGER) AS index FROM (
+  SELECT DISTINCT pid, TRY_CAST(substring(pid, 2) AS BIGINT) AS num FROM (
+    SELECT {_TRIM_SQL.format("pid")} AS pid FROM ({ACCEPTED_PROPERTY_ROWS_SQL}) p) t
+  WHERE regexp_full_match(pid, 'P[0-9]+') AND TRY_CAST(substring(pid, 2) AS BIGINT) IS NOT NULL) d
+"""
+
+PROPERTY_INFO_TEXT_SQL = f"""
+SELECT id,
+       CASE WHEN n IS NULL OR {_TRIM_SQL.format("n")} = '' THEN 'null' ELSE n END AS name,
+       CASE WHEN d IS NULL OR {_TRIM_SQL.format("d")} = '' THEN 'null' ELSE d END AS description
+FROM (SELECT id, {_preferred_text_sql("labels")} AS n, {_preferred_text_sql("descriptions")} AS d
+      FROM ({ACCEPTED_ENTITIES_SQL}) e WHERE type = 'property') p
+"""
+
 ALIAS_OCCURRENCES_SQL = f"""
 SELECT alias, num_id AS id FROM (
   SELECT num_id, unnest(json_extract_string(json, '$.aliases.en[*].value')) AS alias FROM ({NAMED_ITEMS_SQL}) n

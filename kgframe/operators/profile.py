@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kgframe.functions.text import CONTROL_AND_SPACE, code_points, preferred_list, preferred_value
 from kgframe.operators.catalog import NAMED_ITEMS_SQL, numbered_items
 from kgframe.operators.statements import explode_statements
-from kgframe.sources.dump import ACCEPTED_ENTITIES_SQL
+from kgframe.sources.dump import ACCEPTED_ENTITIES_SQL, ACCEPTED_PROPERTY_ROWS_SQL
 
 # Reference SQL (DuckDB, over the input tables as views) for the item profiles.
 ITEM_PROFILE_SQL = f"""
@@ -34,6 +34,20 @@ FROM (
 """
 
 
+MAX_FIRST_ALIAS_LENGTH_SQL = f"""
+SELECT CAST(max(length(first_alias)) AS INTEGER) AS max_length FROM (
+  SELECT CASE WHEN json_array_length(json, '$.aliases.en') > 0 THEN json_extract_string(json, '$.aliases.en[0].value')
+              ELSE json_extract_string(json, '$.aliases."' || list_min(list_filter(json_keys(json, '$.aliases'),
+                     lambda k: json_array_length(json, '$.aliases."' || k || '"') > 0)) || '"[0].value') END AS first_alias
+  FROM ({ACCEPTED_PROPERTY_ROWS_SQL}) p) f
+"""
+
+MAX_STATEMENT_ID_LENGTH_SQL = f"""
+SELECT CAST(max(length(sid)) AS INTEGER) AS max_length FROM (
+  SELECT unnest(json_extract_string(json, '$.claims.*[*].id')) AS sid FROM ({ACCEPTED_PROPERTY_ROWS_SQL}) p) s
+"""
+
+
 def item_profile(entities: DataFrame, preferred: str = "en") -> DataFrame:
     """items, min_id, max_id and the longest non-blank display name in code points."""
     it = numbered_items(entities).where(F.col("id").contains("Q"))

@@ -42,12 +42,14 @@ def _terms_ok_sql(field: str) -> str:
             f"coalesce(json_type(json, {entry} || '.value'), 'NULL') <> 'NULL')), true)")
 
 
-# Reference SQL for the accepted entity lines: (line_no, json, id, type). Invalid JSON is
-# nulled first so that no JSON function ever sees it, whatever order the filters run in.
-ACCEPTED_ENTITIES_SQL = f"""
-SELECT line_no, json, json_extract_string(json, '$.id') AS id,
+def accepted_sql(source: str, keys: str) -> str:
+    """Reference SQL (DuckDB) keeping the accepted entity texts of ``source``, a query with
+    columns ``keys`` and ``json``: (keys, json, id, type). Invalid JSON is nulled first so
+    that no JSON function ever sees it, whatever order the filters run in."""
+    return f"""
+SELECT {keys}, json, json_extract_string(json, '$.id') AS id,
        lower(regexp_replace(json_extract_string(json, '$.type'), '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) AS type
-FROM (SELECT line_no, CASE WHEN json_valid(json) THEN json END AS json FROM ({DUMP_SCAN_SQL}) scanned) v
+FROM (SELECT {keys}, CASE WHEN json_valid(json) THEN json END AS json FROM ({source}) src) v
 WHERE json IS NOT NULL AND json_type(json) = 'OBJECT'
   AND json_type(json, '$.id') = 'VARCHAR' AND json_type(json, '$.type') = 'VARCHAR'
   AND {" AND ".join(_member_shape_ok_sql(f) for f in MAP_FIELDS)}
@@ -55,6 +57,12 @@ WHERE json IS NOT NULL AND json_type(json) = 'OBJECT'
 """
 
 
+# Reference SQL for the accepted dump lines (line_no, json, id, type) and the accepted rows
+# of the raw property table (pid, json, id, type).
+ACCEPTED_ENTITIES_SQL = accepted_sql(DUMP_SCAN_SQL, "line_no")
+ACCEPTED_PROPERTY_ROWS_SQL = accepted_sql("SELECT pid, item AS json FROM property_items", "pid")
+
+
 def scan_dump(lines: DataFrame, keep_raw: bool = False) -> DataFrame:
     """One JSON text per entity line: drop one trailing carriage return, then one trailing
     comma; drop lines that are then empty, ``[`` or ``]``. Broken JSON is kept here.
