@@ -98,6 +98,18 @@ FROM (SELECT id, {_preferred_text_sql("labels")} AS n, {_preferred_text_sql("des
       FROM ({ACCEPTED_ENTITIES_SQL}) e WHERE type = 'property') p
 """
 
+ENTITY_TERMS_SQL = f"""
+SELECT id, 'label' AS kind, k AS language, 0 AS pos, json_extract_string(json, '$.labels."' || k || '".value') AS text
+FROM ({ACCEPTED_ENTITIES_SQL}) e, unnest(json_keys(json, '$.labels')) AS t(k)
+UNION ALL
+SELECT id, 'description', k, 0, json_extract_string(json, '$.descriptions."' || k || '".value')
+FROM ({ACCEPTED_ENTITIES_SQL}) e, unnest(json_keys(json, '$.descriptions')) AS t(k)
+UNION ALL
+SELECT id, 'alias', k, CAST(i AS INTEGER), json_extract_string(json, '$.aliases."' || k || '"[' || i || '].value')
+FROM ({ACCEPTED_ENTITIES_SQL}) e, unnest(json_keys(json, '$.aliases')) AS t(k),
+     range(CAST(json_array_length(json, '$.aliases."' || k || '"') AS BIGINT)) AS r(i)
+"""
+
 ALIAS_OCCURRENCES_SQL = f"""
 SELECT alias, num_id AS id FROM (
   SELECT num_id, unnest(json_extract_string(json, '$.aliases.en[*].value')) AS alias FROM ({NAMED_ITEMS_SQL}) n

@@ -16,11 +16,73 @@ from pyspark.sql import functions as F
 
 from kgframe import schema as S
 from kgframe.functions.text import digits_only, numeric_id
-from kgframe.operators.catalog import NAMED_ITEMS_SQL
+from kgframe.operators.catalog import NAMED_ITEMS_SQL, PROPERTY_INFO_SQL
+from kgframe.operators.dictionaries import ITEM_MAIN_SNAKS_SQL
 
 ID_KINDS = ("classes", "related", "properties")
 
 # Reference SQL (DuckDB, over the input tables as views) for name requests.
+# Item statements with a value: qid, property number, datatype name and the value as JSON.
+_ITEM_VALUE_STATEMENTS_SQL = f"""
+SELECT TRY_CAST(CASE WHEN regexp_full_match(id, 'Q[0-9]+') THEN substring(id, 2) END AS BIGINT) AS qid,
+       TRY_CAST(CASE WHEN regexp_full_match(claim_key, 'P[0-9]+') THEN substring(claim_key, 2) END AS INTEGER)
+           AS property_id,
+       datatype, value_type, value
+FROM ({ITEM_MAIN_SNAKS_SQL}) s WHERE snaktype = 'value' AND datatype IS NOT NULL AND has_value
+"""
+
+_ID_REQUESTS_SQL = """
+SELECT DISTINCT request_id, TRY_CAST(t AS BIGINT) AS qid FROM (
+  SELECT request_id, regexp_replace(subject, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS t
+  FROM lookup_requests WHERE kind = '{kind}') q
+WHERE regexp_full_match(t, '[0-9]+') AND TRY_CAST(t AS BIGINT) IS NOT NULL
+"""
+
+ENTITY_CLASSES_SQL = f"""
+SELECT r.request_id, 'P' || CAST(s.property_id AS VARCHAR) AS relation, c.id AS target_id, c.name, c.description
+FROM ({_ID_REQUESTS_SQL.format(kind="classes")}) r
+JOIN ({_ITEM_VALUE_STATEMENTS_SQL}) s ON s.qid = r.qid AND s.property_id IN (31, 279)
+JOIN (SELECT id, name, description FROM ({NAMED_ITEMS_SQL}) n
+      UNION ALL SELECT id, name, description FROM ({PROPERTY_INFO_SQL}) p) c
+  ON c.id = CASE json_extract_string(s.value, '$."entity-type"')
+              WHEN 'item' THEN 'Q' || json_extract_string(s.value, '$."numeric-id"')
+              WHEN 'property' THEN 'P' || json_extract_string(s.value, '$."numeric-id"') END
+WHERE json_extract_string(s.value, '$."numeric-id"') IS NOT NULL
+"""
+
+RELATED_ENTITIES_SQL = f"""
+SELECT r.request_id, s.property_id, n.num_id AS target_id, n.name, n.description
+FROM ({_ID_REQUESTS_SQL.format(kind="related")}) r
+JOIN ({_ITEM_VALUE_STATEMENTS_SQL}) s ON s.qid = r.qid
+  AND s.datatype = 'wikibase-item' AND s.value_type = 'wikibase-entityid'
+JOIN ({NAMED_ITEMS_SQL}) n ON n.num_id = TRY_CAST(json_extract_string(s.value, '$."numeric-id"') AS BIGINT)
+"""
+
+QUESTION_STATUS_SQL = f"""
+WITH req AS (
+  SELECT request_id, CASE WHEN subject <> '' THEN lower(subject) END AS skey,
+         CASE WHEN relation <> '' THEN lower(relation) END AS rkey
+  FROM (SELECT DISTINCT request_id, subject, relation FROM lookup_requests WHERE kind = 'question') q),
+names AS ({NAMED_ITEMS_SQL}),
+props AS ({PROPERTY_INFO_SQL}),
+st AS ({_ITEM_VALUE_STATEMENTS_SQL}),
+answers AS (
+  SELECT r.request_id, count(*) AS n
+  FROM req r JOIN names sn ON lower(sn.name) = r.skey
+  JOIN props p ON lower(p.name) = r.rkey
+  JOIN st ON st.qid = sn.num_id
+    AND st.property_id = TRY_CAST(CASE WHEN regexp_full_match(p.id, 'P[0-9]+') THEN substring(p.id, 2) END AS INTEGER)
+  LEFT JOIN names t ON st.datatype = 'wikibase-item'
+    AND t.num_id = TRY_CAST(json_extract_string(st.value, '$."numeric-id"') AS BIGINT)
+  WHERE st.datatype <> 'wikibase-item' OR t.num_id IS NOT NULL
+  GROUP BY r.request_id)
+SELECT r.request_id, CAST(coalesce(a.n, 0) AS BIGINT) AS answers,
+       CAST(CASE WHEN r.skey IS NULL OR NOT EXISTS (SELECT 1 FROM names n WHERE lower(n.name) = r.skey) THEN 0
+                 WHEN r.rkey IS NULL OR NOT EXISTS (SELECT 1 FROM props p WHERE lower(p.name) = r.rkey) THEN 1
+                 WHEN coalesce(a.n, 0) = 0 THEN 2 END AS INTEGER) AS status_code
+FROM req r LEFT JOIN answers a ON a.request_id = r.request_id
+"""
+
 ENTITIES_BY_NAME_SQL = f"""
 SELECT r.request_id, n.id, n.name, n.description
 FROM (SELECT DISTINCT request_id, subject FROM lookup_requests
