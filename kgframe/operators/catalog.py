@@ -110,6 +110,14 @@ FROM ({ACCEPTED_ENTITIES_SQL}) e, unnest(json_keys(json, '$.aliases')) AS t(k),
      range(CAST(json_array_length(json, '$.aliases."' || k || '"') AS BIGINT)) AS r(i)
 """
 
+ENTITY_SITELINKS_SQL = f"""
+SELECT id, k AS site, json_extract_string(json, '$.sitelinks."' || k || '".title') AS title,
+       json_extract_string(json, '$.sitelinks."' || k || '".url') AS url,
+       coalesce(CAST(json_extract(json, '$.sitelinks."' || k || '".badges') AS VARCHAR[]), CAST([] AS VARCHAR[]))
+           AS badges
+FROM ({ACCEPTED_ENTITIES_SQL}) e, unnest(json_keys(json, '$.sitelinks')) AS t(k)
+"""
+
 ALIAS_OCCURRENCES_SQL = f"""
 SELECT alias, num_id AS id FROM (
   SELECT num_id, unnest(json_extract_string(json, '$.aliases.en[*].value')) AS alias FROM ({NAMED_ITEMS_SQL}) n

@@ -13,9 +13,58 @@ from pyspark.sql import functions as F
 from kgframe import schema as S
 from kgframe.functions.codes import code_lookup
 from kgframe.functions.text import numeric_id
+from kgframe.sources.dump import ACCEPTED_PROPERTY_ROWS_SQL
 
 SEP = S.LIST_SEPARATOR
 
+# Reference SQL (DuckDB, over the input tables as views) for the property statements.
+PROPERTY_STATEMENTS_SQL = f"""
+WITH st AS (
+  SELECT p.id AS entity_id, k AS claim_key,
+         json_extract(p.json, '$.claims."' || k || '"[' || i || ']') AS stmt
+  FROM ({ACCEPTED_PROPERTY_ROWS_SQL}) p, unnest(json_keys(p.json, '$.claims')) AS t(k),
+       range(CAST(json_array_length(p.json, '$.claims."' || k || '"') AS BIGINT)) AS r(i)),
+snaks AS (
+  SELECT entity_id, claim_key, json_extract_string(stmt, '$.id') AS id, json_extract_string(stmt, '$.type') AS stype,
+         json_extract_string(stmt, '$.mainsnak.snaktype') AS snaktype,
+         json_extract_string(stmt, '$.mainsnak.datatype') AS datatype,
+         json_extract_string(stmt, '$.mainsnak.datavalue.type') AS vt,
+         json_extract(stmt, '$.mainsnak.datavalue.value') AS v
+  FROM st),
+coded AS (
+  SELECT *,
+    CASE datatype WHEN 'url' THEN 0 WHEN 'wikibase-item' THEN 1 WHEN 'wikibase-property' THEN 2
+      WHEN 'external-id' THEN 3 WHEN 'quantity' THEN 4 WHEN 'commonsMedia' THEN 5 WHEN 'wikibase-form' THEN 6
+      WHEN 'wikibase-lexeme' THEN 7 WHEN 'wikibase-sense' THEN 8 WHEN 'math' THEN 9 WHEN 'time' THEN 10
+      WHEN 'monolingualtext' THEN 11 WHEN 'string' THEN 12 END AS dt_code,
+    CASE vt WHEN 'string' THEN 0 WHEN 'wikibase-entityid' THEN 1 WHEN 'monolingualtext' THEN 2
+      WHEN 'quantity' THEN 3 WHEN 'time' THEN 4 END AS vt_code,
+    list_sort(list_filter(json_keys(v), lambda k: coalesce(json_type(v, '$."' || k || '"'), 'NULL') <> 'NULL'))
+      AS members
+  FROM snaks)
+SELECT id,
+  CAST(TRY_CAST(CASE WHEN regexp_full_match(entity_id, 'P[0-9]+') THEN substring(entity_id, 2) END AS BIGINT)
+       AS INTEGER) AS origin_pid,
+  CAST(TRY_CAST(CASE WHEN regexp_full_match(claim_key, 'P[0-9]+') THEN substring(claim_key, 2) END AS BIGINT)
+       AS INTEGER) AS point_pid,
+  CAST(CASE snaktype WHEN 'value' THEN 0 WHEN 'somevalue' THEN 2 ELSE 1 END AS TINYINT) AS snak_code,
+  CAST(dt_code AS TINYINT) AS datatype_code,
+  CAST(vt_code AS TINYINT) AS value_type_code,
+  coalesce(CASE WHEN vt_code IS NULL OR v IS NULL THEN ''
+    WHEN vt = 'string' THEN json_extract_string(v, '$')
+    WHEN vt = 'wikibase-entityid' THEN json_extract_string(v, '$."entity-type"')
+    WHEN vt = 'monolingualtext' THEN json_extract_string(v, '$.language')
+    ELSE array_to_string(members, ',') END, '') AS value_1,
+  coalesce(CASE WHEN vt_code IS NULL OR v IS NULL THEN ''
+    WHEN vt = 'string' THEN ''
+    WHEN vt = 'wikibase-entityid' THEN coalesce(json_extract_string(v, '$."numeric-id"'), json_extract_string(v, '$.id'))
+    WHEN vt = 'monolingualtext' THEN json_extract_string(v, '$.text')
+    ELSE array_to_string(list_transform(members, lambda k: json_extract_string(v, '$."' || k || '"')), ',') END, '')
+    AS value_2,
+  CAST(CASE WHEN stype = 'statement' THEN 0 ELSE 1 END AS TINYINT) AS claim_code
+FROM coded WHERE datatype IS NULL OR dt_code IS NOT NULL
+"""
+
 
 def explode_statements(entities: DataFrame, *keep: str) -> DataFrame:
     """One row per statement: ``keep`` columns, ``claim_key``, ``stmt`` (the statement)."""
