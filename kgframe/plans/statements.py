@@ -6,14 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kgframe.functions.joins import broadcast_if_small
+from kgframe.functions.text import numeric_id, trim_control
 from kgframe.operators import bitmaps as B
 from kgframe.operators import catalog as C
 from kgframe.operators import closure
 from kgframe.operators import dictionaries as DI
 from kgframe.operators import statements as ST
+from kgframe.schema import DEFAULT_ID_BOUND
 from kgframe.sources import sinks
+from kgframe.sources.dump import ACCEPTED_ENTITIES_SQL
 from kgframe.sources.inputs import Inputs
 
+# Reference SQL (DuckDB, over the input tables as views) for the claim keys found in the
+# property index file.
+PROPERTY_INDEX_JOIN_SQL = f"""
+SELECT e.line_no, TRY_CAST(CASE WHEN regexp_full_match(e.id, 'Q[0-9]+') THEN substring(e.id, 2) END AS BIGINT) AS qid,
+       k AS pid, ix.index
+FROM ({ACCEPTED_ENTITIES_SQL}) e, unnest(json_keys(e.json, '$.claims')) AS t(k)
+JOIN ({sinks.INDEX_TEXT_SQL}) ix ON ix.pid = k
+WHERE e.type = 'item'
+"""
+
 
 def item_statements(spark: SparkSession, folder: str) -> DataFrame:
     return ST.item_statements(Inputs(spark, folder).entities())
@@ -54,13 +67,13 @@ def _halves(entities: DataFrame, bound: int) -> list[DataFrame]:
             for h in (0, 1)]
 
 
-def datatype_dict(spark: SparkSession, folder: str, bound: int = C.S.DEFAULT_ID_BOUND) -> DataFrame:
+def datatype_dict(spark: SparkSession, folder: str, bound: int = DEFAULT_ID_BOUND) -> DataFrame:
     """Datatype dictionary merged from the partial lists of the two id halves."""
     parts = [DI.distinct_datatypes(h) for h in _halves(Inputs(spark, folder).entities(), bound)]
     return DI.datatype_dict(*parts)
 
 
-def value_type_dict(spark: SparkSession, folder: str, bound: int = C.S.DEFAULT_ID_BOUND) -> DataFrame:
+def value_type_dict(spark: SparkSession, folder: str, bound: int = DEFAULT_ID_BOUND) -> DataFrame:
     """Value-type dictionary merged from the partial lists of the two id halves."""
     parts = [DI.distinct_value_types(h) for h in _halves(Inputs(spark, folder).entities(), bound)]
     return DI.value_type_dict(*parts)
@@ -83,7 +96,7 @@ def property_index_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each item row's claim keys with their number from the property index file."""
     inp = Inputs(spark, folder)
     it = inp.entities().where(F.col("type") == "item")
-    keys = it.select("line_no", C.numeric_id("id", "Q").alias("qid"), F.explode(F.map_keys("claims")).alias("pid"))
+    keys = it.select("line_no", numeric_id("id", "Q").alias("qid"), F.explode(F.map_keys("claims")).alias("pid"))
     idx = property_index_file(inp)
     return keys.join(broadcast_if_small(idx), "pid").select("line_no", "qid", "pid", "index")
 
@@ -107,7 +120,7 @@ def property_bitmap(spark: SparkSession, folder: str, base: int = 1, words: int
     pos = B.positions(property_index_file(inp), base)
     w = B.layout_words(pos, words)
     rows = (inp.property_entities().withColumn("row", F.monotonically_increasing_id())
-            .select("row", C.trim_control("pid").alias("pid"), "claims"))
+            .select("row", trim_control("pid").alias("pid"), "claims"))
     return B.build_bitmaps(rows, ["row", "pid"], pos, w).select("pid", "words")
 
 
