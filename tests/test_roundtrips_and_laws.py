@@ -110,6 +110,7 @@ def test_statement_shards_laws(spark):
 
 
 def test_bitmap_positions_63_and_64(spark):
+    # Invented index and claim keys placed on the word boundaries.
     index = spark.createDataFrame([("P1", 0), ("P2", 63), ("P3", 64), ("P4", 127)], "pid string, index int")
     rows = spark.createDataFrame(
         [(1, {"P2": [], "P3": []}), (2, {}), (3, {"P4": [], "P9": []}), (4, {"P1": [], "P2": [], "P3": [], "P4": []})],
