@@ -238,3 +238,26 @@ def shard_balance(spark: SparkSession, folder: str, shards: int = S.DEFAULT_SHAR
     return (st.groupBy("shard")
             .agg(F.count(F.lit(1)).alias("statements"), F.countDistinct("qid").alias("items"),
                  F.min("qid").alias("min_qid"), F.max("qid").alias("max_qid")))
+
+
+def read_shard_stats(spark: SparkSession, build_out: str) -> tuple[C.ItemStats, int]:
+    """The statistics a statement build cut its shards by, and its shard count."""
+    r = spark.read.parquet(f"{build_out}/shard_stats").first()
+    return C.ItemStats(int(r["items"]), r["min_id"], r["max_id"]), int(r["shards"])
+
+
+def statements_of_items(spark: SparkSession, build_out: str, qids: DataFrame) -> DataFrame:
+    """Rows of a built, shard-partitioned statement table for the asked items only.
+
+    The asked ids are routed to shards by the stored build statistics. The shards asked for
+    (at most the shard count, so a proven small set) become a partition filter, so the scan
+    skips every shard that cannot hold an asked item; a semi-join on (shard, qid) then keeps
+    the asked items."""
+    stats, shards = read_shard_stats(spark, build_out)
+    routed = (qids.select("qid").distinct()
+              .withColumn("__index", C.scaled_index_column(F.col("qid"), stats))
+              .withColumn("shard", C.shard_column("__index", stats, shards))
+              .select("shard", "qid"))
+    wanted = [r[0] for r in routed.select("shard").distinct().limit(shards + 1).collect()]
+    table = spark.read.parquet(f"{build_out}/item_statements").where(F.col("shard").isin(wanted))
+    return table.join(routed, ["shard", "qid"], "left_semi")

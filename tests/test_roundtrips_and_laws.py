@@ -138,3 +138,16 @@ def test_csv_record_rebuilding_matches_python_csv(spark):
                  for r in recs.collect())
     assert got == [("p0", 0, ("1", "Q1", "a,b", "x")), ("p0", 1, ("2", "Q2", "multi\nline", "y")),
                    ("p0", 3, ("", "", "")), ("p0", 4, None), ("p0", 5, None), ("p1", 0, ("3", "Q3", '"q"', "z"))]
+
+
+def test_item_lookups_read_only_their_shards(spark):
+    out = tempfile.mkdtemp(prefix="kgframe-shards-")
+    built = builds.statement_shard_build(spark, folder(), out=out)
+    some = [r["qid"] for r in built.select("qid").distinct().orderBy("qid").limit(3).collect()]
+    asked = spark.createDataFrame([(q,) for q in some] + [(10 ** 15,)], "qid bigint")
+    got = builds.statements_of_items(spark, out, asked)
+    cols = ["qid", "property_id", "snak_code", "datatype_code", "value_type_code", "names", "values", "shard"]
+    assert bag(got, cols) == bag(built.where(F.col("qid").isin(some)), cols)
+    got.write.format("noop").mode("overwrite").save()
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[shard#\d+ IN \(", plan)
