@@ -15,11 +15,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kgframe.functions.text import numeric_id
+from kgframe.operators.dictionaries import ITEM_MAIN_SNAKS_SQL
 from kgframe.operators.statements import main_snaks
+from kgframe.sources.dump import ACCEPTED_ENTITIES_SQL
 
 INSTANCE_OF = "P31"
 SUBCLASS_OF = "P279"
 
+# Reference SQL (DuckDB, over the input tables as views). A recursive walk over the class
+# graph, bounded by the node count (a shortest path is never longer), then the minimum.
+CLASS_CLOSURE_SQL = f"""
+WITH RECURSIVE
+items AS (
+  SELECT DISTINCT TRY_CAST(substring(id, 2) AS BIGINT) AS qid FROM ({ACCEPTED_ENTITIES_SQL}) e
+  WHERE type = 'item' AND regexp_full_match(id, 'Q[0-9]+')),
+edges AS (
+  SELECT DISTINCT TRY_CAST(CASE WHEN regexp_full_match(id, 'Q[0-9]+') THEN substring(id, 2) END AS BIGINT) AS src,
+         claim_key AS rel,
+         coalesce(TRY_CAST(json_extract_string(value, '$."numeric-id"') AS BIGINT),
+                  TRY_CAST(CASE WHEN regexp_full_match(json_extract_string(value, '$.id'), 'Q[0-9]+')
+                                THEN substring(json_extract_string(value, '$.id'), 2) END AS BIGINT)) AS dst
+  FROM ({ITEM_MAIN_SNAKS_SQL}) s
+  WHERE snaktype = 'value' AND claim_key IN ('P31', 'P279') AND value_type = 'wikibase-entityid'
+    AND json_extract_string(value, '$."entity-type"') = 'item'),
+good AS (SELECT e.* FROM edges e JOIN items i ON i.qid = e.dst WHERE e.src IS NOT NULL),
+direct AS (SELECT src AS qid, dst AS cls FROM good WHERE rel = 'P31'),
+sub AS (SELECT src, dst FROM good WHERE rel = 'P279'),
+bound AS (SELECT count(*) AS n FROM items),
+walk(cls, anc, steps) AS (
+  SELECT DISTINCT cls, cls, 0 FROM direct
+  UNION
+  SELECT w.cls, s.dst, w.steps + 1 FROM walk w JOIN sub s ON s.src = w.anc, bound b WHERE w.steps < b.n)
+SELECT d.qid, w.anc AS class_id, CAST(min(w.steps) + 1 AS INTEGER) AS depth
+FROM direct d JOIN walk w ON w.cls = d.cls
+GROUP BY d.qid, w.anc
+"""
+
 
 def item_edges(entities: DataFrame) -> DataFrame:
     """Distinct (source, relation, target) item-to-item edges of P31 and P279 value snaks
