@@ -18,6 +18,7 @@ from kgframe import schema as S
 from kgframe.functions.text import digits_only, numeric_id
 from kgframe.operators.catalog import NAMED_ITEMS_SQL, PROPERTY_INFO_SQL
 from kgframe.operators.dictionaries import ITEM_MAIN_SNAKS_SQL
+from kgframe.sources.sinks import INDEX_TEXT_SQL
 
 ID_KINDS = ("classes", "related", "properties")
 
@@ -83,6 +84,21 @@ SELECT r.request_id, CAST(coalesce(a.n, 0) AS BIGINT) AS answers,
 FROM req r LEFT JOIN answers a ON a.request_id = r.request_id
 """
 
+# Decoding an item's bitmap gives exactly the distinct index positions of its claim keys,
+# so the reference SQL takes those positions straight from the claims.
+ENTITY_PROPERTIES_SQL = f"""
+WITH ix AS ({INDEX_TEXT_SQL}),
+pos AS (
+  SELECT DISTINCT n.line_no, n.num_id AS qid, ix.index AS position
+  FROM ({NAMED_ITEMS_SQL}) n, unnest(json_keys(n.json, '$.claims')) AS t(k)
+  JOIN ix ON ix.pid = k)
+SELECT r.request_id, p.position, ix.pid, pi.name, pi.description
+FROM ({_ID_REQUESTS_SQL.format(kind="properties")}) r
+JOIN pos p ON p.qid = r.qid
+JOIN ix ON ix.index = p.position
+JOIN ({PROPERTY_INFO_SQL}) pi ON pi.id = ix.pid
+"""
+
 ENTITIES_BY_NAME_SQL = f"""
 SELECT r.request_id, n.id, n.name, n.description
 FROM (SELECT DISTINCT request_id, subject FROM lookup_requests
