@@ -63,6 +63,43 @@ ACCEPTED_ENTITIES_SQL = accepted_sql(DUMP_SCAN_SQL, "line_no")
 ACCEPTED_PROPERTY_ROWS_SQL = accepted_sql("SELECT pid, item AS json FROM property_items", "pid")
 
 
+def _map_sql(field: str, value: str, value_type: str) -> str:
+    """A JSON object member as a DuckDB map from its keys to ``value`` (an expression of k)."""
+    return (f"coalesce(map_from_entries(list_transform(json_keys(json, '$.{field}'), "
+            f"lambda k: {{'key': k, 'value': {value}}})), CAST(MAP {{}} AS MAP(VARCHAR, {value_type})))")
+
+
+def _member_sql(field: str, suffix: str) -> str:
+    return f"json_extract_string(json, '$.{field}.\"' || k || '\"{suffix}')"
+
+
+_ALIAS_LIST_SQL = ("list_transform(CAST(json_extract(json, '$.aliases.\"' || k || '\"') AS JSON[]), "
+                   "lambda a: json_extract_string(a, '$.value'))")
+
+
+def entity_columns_sql(keys: str, accepted: str, with_sitelinks: bool) -> str:
+    """Reference SQL (DuckDB): the typed entity columns of the accepted texts ``accepted``."""
+    sitelinks = (f"{_map_sql('sitelinks', _member_sql('sitelinks', '.title'), 'VARCHAR')} AS sitelinks,"
+                 if with_sitelinks else "")
+    return f"""
+SELECT {keys}, id, type,
+       TRY_CAST(json_extract_string(json, '$.lastrevid') AS BIGINT) AS lastrevid,
+       try_strptime(json_extract_string(json, '$.modified'), '%Y-%m-%dT%H:%M:%SZ') AS modified,
+       {_map_sql('labels', _member_sql('labels', '.value'), 'VARCHAR')} AS labels,
+       {_map_sql('descriptions', _member_sql('descriptions', '.value'), 'VARCHAR')} AS descriptions,
+       {_map_sql('aliases', _ALIAS_LIST_SQL, 'VARCHAR[]')} AS aliases,
+       {sitelinks}
+       CAST(coalesce(list_sum(list_transform(json_keys(json, '$.claims'),
+            lambda k: json_array_length(json, '$.claims."' || k || '"'))), 0) AS INTEGER) AS statement_count
+FROM ({accepted}) e
+"""
+
+
+# Reference SQL for the entity table and for the entity rows of the raw property table.
+ENTITY_INGEST_SQL = entity_columns_sql("line_no", ACCEPTED_ENTITIES_SQL, with_sitelinks=True)
+ENTITY_COLUMN_INGEST_SQL = entity_columns_sql("pid", ACCEPTED_PROPERTY_ROWS_SQL, with_sitelinks=False)
+
+
 def scan_dump(lines: DataFrame, keep_raw: bool = False) -> DataFrame:
     """One JSON text per entity line: drop one trailing carriage return, then one trailing
     comma; drop lines that are then empty, ``[`` or ``]``. Broken JSON is kept here.
