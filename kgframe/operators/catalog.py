@@ -118,6 +118,13 @@ SELECT id, k AS site, json_extract_string(json, '$.sitelinks."' || k || '".title
 FROM ({ACCEPTED_ENTITIES_SQL}) e, unnest(json_keys(json, '$.sitelinks')) AS t(k)
 """
 
+# The delimited property text as read back line by line (a text reader also ends a line at
+# a carriage return).
+DELIMITED_EXPORT_SQL = f"""
+SELECT unnest(regexp_split_to_array(id || '&&&&' || name || '&&&&' || description, '\r\n|\r|\n')) AS line
+FROM ({PROPERTY_INFO_TEXT_SQL}) p
+"""
+
 ALIAS_OCCURRENCES_SQL = f"""
 SELECT alias, num_id AS id FROM (
   SELECT num_id, unnest(json_extract_string(json, '$.aliases.en[*].value')) AS alias FROM ({NAMED_ITEMS_SQL}) n
