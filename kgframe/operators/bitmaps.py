@@ -12,6 +12,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kgframe.functions.joins import broadcast_if_small
+from kgframe.operators.catalog import NAMED_ITEMS_SQL
+from kgframe.sources.dump import ACCEPTED_PROPERTY_ROWS_SQL
+from kgframe.sources.sinks import INDEX_TEXT_SQL
+
+
+def _bitmap_sql(rows: str, key: str, base: int) -> str:
+    """Reference SQL (DuckDB): one bitmap per row of ``rows`` (columns row_key, out_key, json),
+    positions index - base, words just enough for the largest position. Bit 63 is written
+    as the sign bit (DuckDB refuses to shift a one into it)."""
+    bit = ("CASE WHEN p % 64 = 63 THEN CAST(-9223372036854775808 AS BIGINT) "
+           "ELSE CAST(1 AS BIGINT) << CAST(p % 64 AS BIGINT) END")
+    return f"""
+WITH ix AS (SELECT pid, index - {base} AS p FROM ({INDEX_TEXT_SQL}) i),
+w AS (SELECT max(p) // 64 + 1 AS words FROM ix),
+r AS ({rows}),
+bits AS (
+  SELECT r.row_key, ix.p // 64 AS word, bit_or({bit}) AS b
+  FROM r, unnest(json_keys(r.json, '$.claims')) AS t(k) JOIN ix ON ix.pid = k
+  GROUP BY r.row_key, ix.p // 64),
+per_row AS (SELECT row_key, map_from_entries(list({{'key': word, 'value': b}})) AS m FROM bits GROUP BY row_key)
+SELECT r.out_key AS {key},
+       list_transform(range(w.words), lambda i: coalesce(element_at(pr.m, i)[1], CAST(0 AS BIGINT))) AS words
+FROM r CROSS JOIN w LEFT JOIN per_row pr ON pr.row_key = r.row_key
+"""
+
+
+ITEM_BITMAP_SQL = _bitmap_sql(f"SELECT line_no AS row_key, num_id AS out_key, json FROM ({NAMED_ITEMS_SQL}) n",
+                              "id", 0)
+PROPERTY_BITMAP_SQL = _bitmap_sql(
+    "SELECT row_number() OVER () AS row_key, "
+    "regexp_replace(pid, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS out_key, json "
+    f"FROM ({ACCEPTED_PROPERTY_ROWS_SQL}) p", "pid", 1)
 
 
 class BitmapLayoutError(ValueError):
