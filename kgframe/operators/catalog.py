@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kgframe import schema as S
 from kgframe.functions.text import code_points, is_blank, numeric_id, preferred_value, trim_control
-from kgframe.sources.dump import ACCEPTED_ENTITIES_SQL, ACCEPTED_PROPERTY_ROWS_SQL
+from kgframe.sources.dump import ACCEPTED_ENTITIES_SQL, ACCEPTED_PROPERTY_ROWS_SQL, ENTITY_INGEST_SQL
 
 # Reference SQL (DuckDB, over the input tables as views) for some catalogue jobs.
 ITEMS_SQL = f"""
@@ -125,6 +125,15 @@ SELECT unnest(regexp_split_to_array(id || '&&&&' || name || '&&&&' || descriptio
 FROM ({PROPERTY_INFO_TEXT_SQL}) p
 """
 
+LATEST_ENTITIES_SQL = f"""
+SELECT id, line_no, type, lastrevid, modified, versions FROM (
+  SELECT id, line_no, type, lastrevid, modified,
+         row_number() OVER (PARTITION BY id ORDER BY coalesce(lastrevid, -1) DESC, line_no DESC) AS rn,
+         count(*) OVER (PARTITION BY id) AS versions
+  FROM ({ENTITY_INGEST_SQL}) e) t
+WHERE rn = 1
+"""
+
 ALIAS_OCCURRENCES_SQL = f"""
 SELECT alias, num_id AS id FROM (
   SELECT num_id, unnest(json_extract_string(json, '$.aliases.en[*].value')) AS alias FROM ({NAMED_ITEMS_SQL}) n

@@ -23,6 +23,21 @@ from kgframe.session import scratch_path
 from kgframe.sources import dump as D
 from kgframe.sources.inputs import Inputs
 
+# Reference SQL (DuckDB, over the input tables as views) for the balance of 10 shards.
+SHARD_BALANCE_SQL = f"""
+SELECT shard, count(*) AS statements, count(DISTINCT qid) AS items, min(qid) AS min_qid, max(qid) AS max_qid
+FROM (
+  SELECT qid, CAST(least(greatest(CASE WHEN idx - 1 < 0 THEN 0 ELSE (idx - 1) // greatest(c // 10, 1) END, 0), 9)
+                   AS INTEGER) AS shard
+  FROM (SELECT st.qid, s.c,
+               CASE WHEN s.x = s.m THEN 0 ELSE TRY_CAST(trunc((CAST(s.c AS DOUBLE) / CAST(s.x - s.m AS DOUBLE))
+                    * (CAST(st.qid AS DOUBLE) - CAST(s.m AS DOUBLE))) AS BIGINT) END AS idx
+        FROM (SELECT TRY_CAST(CASE WHEN regexp_full_match(id, 'Q[0-9]+') THEN substring(id, 2) END AS BIGINT) AS qid
+              FROM ({DI.ITEM_MAIN_SNAKS_SQL}) x WHERE snaktype = 'value' AND datatype IS NOT NULL AND has_value) st,
+             ({C.ITEM_STATS_SQL}) s) i) t
+GROUP BY shard
+"""
+
 STATEMENT_COLUMNS = ["qid", "property_id", "snak_code", "datatype_code", "value_type_code", "names", "values"]
 
 
