@@ -10,11 +10,12 @@ from pyspark.sql import types as T
 
 # Top level of one entity line. The five map-like members are captured as raw JSON text
 # first, so that their shape (object, empty list, anything else) can be checked exactly
-# before they are parsed into maps.
+# before they are parsed into maps; id and type are variants so that only JSON strings
+# count as an id or a type.
 CORRUPT_COLUMN = "_corrupt_record"
 ENTITY_TOP_LEVEL = T.StructType([
-    T.StructField("id", T.StringType()),
-    T.StructField("type", T.StringType()),
+    T.StructField("id", T.VariantType()),
+    T.StructField("type", T.VariantType()),
     T.StructField("datatype", T.StringType()),
     T.StructField("lastrevid", T.StringType()),
     T.StructField("modified", T.StringType()),

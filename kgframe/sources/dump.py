@@ -57,6 +57,24 @@ WHERE json IS NOT NULL AND json_type(json) = 'OBJECT'
 """
 
 
+# Reference SQL for the rejected dump lines with the raw line and the first failed check.
+INGEST_REJECTS_SQL = f"""
+WITH s AS (SELECT d.line_no, d.line, c.json FROM dump_lines d JOIN ({DUMP_SCAN_SQL}) c ON c.line_no = d.line_no),
+v AS (SELECT line_no, line,
+             CASE WHEN json_valid(json) THEN CASE WHEN json_type(json) = 'OBJECT' THEN json END END AS json FROM s),
+r AS (
+  SELECT line_no, line, CASE
+    WHEN json IS NULL THEN 'not a JSON object'
+    WHEN coalesce(json_type(json, '$.id'), '') <> 'VARCHAR' THEN 'missing id'
+    WHEN coalesce(json_type(json, '$.type'), '') <> 'VARCHAR' THEN 'missing type'
+    WHEN NOT ({" AND ".join(_member_shape_ok_sql(f) for f in MAP_FIELDS)})
+      THEN 'member is neither an object nor an empty list'
+    WHEN NOT {_terms_ok_sql("labels")} THEN 'label entry without a value'
+    WHEN NOT {_terms_ok_sql("descriptions")} THEN 'description entry without a value'
+  END AS reason FROM v)
+SELECT line_no, line, reason FROM r WHERE reason IS NOT NULL
+"""
+
 # Reference SQL for the accepted dump lines (line_no, json, id, type) and the accepted rows
 # of the raw property table (pid, json, id, type).
 ACCEPTED_ENTITIES_SQL = accepted_sql(DUMP_SCAN_SQL, "line_no")
@@ -136,6 +154,11 @@ def _shape(raw: Column) -> Column:
             .otherwise(F.lit("bad")))
 
 
+def _json_string(v: Column) -> Column:
+    """The text of a variant holding a JSON string; null for any other JSON value."""
+    return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
+
+
 def _terms_ok(parsed: Column) -> Column:
     """Every label or description entry is an object carrying a value."""
     return F.forall(F.map_values(parsed), lambda t: t.isNotNull() & t["value"].isNotNull())
@@ -153,6 +176,7 @@ def parse_json_entities(texts: DataFrame, json_col: str = "json") -> DataFrame:
                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": S.CORRUPT_COLUMN})
     df = texts.withColumn("__top", top)
     t = F.col("__top")
+    df = df.withColumn("__id", _json_string(t["id"])).withColumn("__type", _json_string(t["type"]))
     shapes = {f: _shape(t[f]) for f in MAP_FIELDS}
 
     def parsed(field: str, dtype) -> Column:
@@ -180,8 +204,8 @@ def parse_json_entities(texts: DataFrame, json_col: str = "json") -> DataFrame:
         return (F.col(f"__shape_{field}") == "object") & (p.isNull() | ~_terms_ok(p))
 
     reason = (F.when(t.isNull() | t[S.CORRUPT_COLUMN].isNotNull(), F.lit("not a JSON object"))
-              .when(t["id"].isNull(), F.lit("missing id"))
-              .when(t["type"].isNull(), F.lit("missing type"))
+              .when(F.col("__id").isNull(), F.lit("missing id"))
+              .when(F.col("__type").isNull(), F.lit("missing type"))
               .when(bad_shape, F.lit("member is neither an object nor an empty list"))
               .when(terms_bad("labels"), F.lit("label entry without a value"))
               .when(terms_bad("descriptions"), F.lit("description entry without a value")))
@@ -203,8 +227,8 @@ def parse_json_entities(texts: DataFrame, json_col: str = "json") -> DataFrame:
         *keep,
         reason.isNull().alias("accepted"),
         reason.alias("reason"),
-        t["id"].alias("id"),
-        F.lower(trim_control(t["type"])).alias("type"),
+        F.col("__id").alias("id"),
+        F.lower(trim_control(F.col("__type"))).alias("type"),
         t["datatype"].alias("datatype"),
         t["lastrevid"].try_cast("bigint").alias("lastrevid"),
         F.try_to_timestamp(t["modified"], F.lit("yyyy-MM-dd'T'HH:mm:ssX")).alias("modified"),
