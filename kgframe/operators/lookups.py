@@ -282,21 +282,28 @@ def answer_questions(requests: DataFrame, statements: DataFrame, item_names: Dat
 
 
 def question_status(requests: DataFrame, statements: DataFrame, item_names: DataFrame,
-                    property_names: DataFrame) -> DataFrame:
+                    property_names: DataFrame, answers: DataFrame | None = None) -> DataFrame:
     """Each question's answer count and status: 0 unknown subject, 1 unknown relation,
-    2 no answer, null when answered."""
+    2 no answer, null when answered.
+
+    Without ``answers`` the counts are taken per distinct (subject, relation) pair; given the
+    answer rows already produced for the same requests, they are counted from those."""
     req = _question_keys(requests)
-    pairs = req.select("skey", "rkey").where(F.col("skey").isNotNull() & F.col("rkey").isNotNull()).distinct()
-    answers = _pair_answers(pairs, statements, item_names, property_names)
-    counts = answers.groupBy("skey", "rkey").agg(F.count(F.lit(1)).alias("answers"))
+    if answers is None:
+        pairs = req.select("skey", "rkey").where(F.col("skey").isNotNull() & F.col("rkey").isNotNull()).distinct()
+        pair_counts = (_pair_answers(pairs, statements, item_names, property_names)
+                       .groupBy("skey", "rkey").agg(F.count(F.lit(1)).alias("answers")))
+        with_counts = req.join(pair_counts, ["skey", "rkey"], "left")
+    else:
+        counts = answers.groupBy("request_id").agg(F.count(F.lit(1)).alias("answers"))
+        with_counts = req.join(counts, "request_id", "left")
     known_s = (item_names.select(name_key("name").alias("skey")).where(F.col("skey").isNotNull())
                .join(req.select("skey").distinct(), "skey", "left_semi").distinct()
                .withColumn("has_subject", F.lit(True)))
     known_r = (property_names.select(name_key("name").alias("rkey")).where(F.col("rkey").isNotNull())
                .join(req.select("rkey").distinct(), "rkey", "left_semi").distinct()
                .withColumn("has_relation", F.lit(True)))
-    out = (req.join(known_s, "skey", "left").join(known_r, "rkey", "left")
-           .join(counts, ["skey", "rkey"], "left"))
+    out = with_counts.join(known_s, "skey", "left").join(known_r, "rkey", "left")
     n = F.coalesce(F.col("answers"), F.lit(0)).cast("bigint")
     status = (F.when(F.col("has_subject").isNull(), F.lit(S.STATUS_UNKNOWN_SUBJECT))
               .when(F.col("has_relation").isNull(), F.lit(S.STATUS_UNKNOWN_RELATION))

@@ -183,7 +183,8 @@ def question_batch_answers(spark: SparkSession, folder: str, out: str | None = N
     names = C.item_names(ents)
     props = C.property_info(inp.property_entities())
     _write(L.answer_questions(inp.lookup_requests, coded, names, props), f"{out}/answers")
-    _write(L.question_status(inp.lookup_requests, coded, names, props), f"{out}/status")
+    answers = spark.read.parquet(f"{out}/answers")
+    _write(L.question_status(inp.lookup_requests, coded, names, props, answers=answers), f"{out}/status")
     return spark.read.parquet(f"{out}/status")
 
 
