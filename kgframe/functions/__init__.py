@@ -1,0 +1 @@
+"""Column-expression helpers: ids, trimming, language fallback, code tables, size-checked joins."""

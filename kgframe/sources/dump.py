@@ -222,7 +222,7 @@ def parse_json_entities(texts: DataFrame, json_col: str = "json") -> DataFrame:
     statement_count = F.aggregate(F.map_values(claims), F.lit(0),
                                   lambda acc, v: acc + F.coalesce(F.size(v), F.lit(0)))
 
-    keep = [c for c in texts.columns]
+    keep = list(texts.columns)
     return df.select(
         *keep,
         reason.isNull().alias("accepted"),

@@ -1,0 +1 @@
+"""Incremental ingest of dump lines with Structured Streaming."""
