@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kgframe import schema as S
+from kgframe.functions.ranking import global_rank
 from kgframe.functions.text import code_points, is_blank, numeric_id, preferred_value, trim_control
 from kgframe.sources.dump import ACCEPTED_ENTITIES_SQL, ACCEPTED_PROPERTY_ROWS_SQL, ENTITY_INGEST_SQL
 
@@ -278,14 +279,11 @@ def property_aliases(property_entities: DataFrame, language: str = "en") -> Data
 
 
 def property_index(property_entities: DataFrame, base: int = 0) -> DataFrame:
-    """Number the distinct property ids densely by numeric id, starting at ``base``.
-
-    The dictionary holds one row per property, so numbering it in one ordered window is
-    cheap even for the full dump (thousands of rows)."""
+    """Number the distinct property ids by numeric id from ``base``: each id gets base plus
+    the number of distinct ids with a smaller numeric id (ranked without one global task)."""
     ids = (property_entities.select(trim_control("pid").alias("pid")).distinct()
            .withColumn("num", numeric_id("pid", "P")).where(F.col("num").isNotNull()))
-    w = Window.orderBy("num")
-    return ids.select("pid", (F.rank().over(w) - 1 + base).cast("int").alias("index"))
+    return global_rank(ids, "num", "index", base).select("pid", "index")
 
 
 def entity_terms(entities: DataFrame) -> DataFrame:

@@ -151,3 +151,15 @@ def test_item_lookups_read_only_their_shards(spark):
     got.write.format("noop").mode("overwrite").save()
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PartitionFilters: \[shard#\d+ IN \(", plan)
+
+
+def test_global_rank_matches_sql_rank_with_ties(spark):
+    from kgframe.functions.ranking import global_rank
+    keys = [(i, (i * 7919) % 503) for i in range(3000)]
+    df = spark.createDataFrame(keys, "row bigint, k bigint").repartition(13)
+    got = {r["row"]: r["rank"] for r in global_rank(df, "k", "rank", base=5).collect()}
+    ordered = sorted(k for _, k in keys)
+    first = {}
+    for pos, k in enumerate(ordered):
+        first.setdefault(k, pos)
+    assert got == {row: first[k] + 5 for row, k in keys}
