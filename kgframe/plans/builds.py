@@ -277,3 +277,16 @@ def statements_of_items(spark: SparkSession, build_out: str, qids: DataFrame) ->
     wanted = [r[0] for r in routed.select("shard").distinct().limit(shards + 1).collect()]
     table = spark.read.parquet(f"{build_out}/item_statements").where(F.col("shard").isin(wanted))
     return table.join(routed, ["shard", "qid"], "left_semi")
+
+
+def requested_item_statements(spark: SparkSession, folder: str, build_out: str | None = None) -> DataFrame:
+    """Serve the item statements of every id request (classes, related, properties) from the
+    sharded statement table, reading only the shards that hold the asked items. Builds the
+    table first when ``build_out`` holds none."""
+    inp = Inputs(spark, folder)
+    if build_out is None or not committed(spark, f"{build_out}/item_statements"):
+        build_out = build_out or scratch_path(spark, "statement-shards")
+        write_sharded_statements(spark, inp.entities(), build_out)
+    req = L.id_requests(inp.lookup_requests, *L.ID_KINDS).select("request_id", "qid")
+    found = statements_of_items(spark, build_out, req.select("qid"))
+    return req.join(found, "qid").select("request_id", *STATEMENT_COLUMNS, "shard")

@@ -79,3 +79,18 @@ def test_request_log_answers_covers_every_lookup(spark):
     assert got["related"] == lookups.related_entities(spark, folder()).count()
     assert got["properties"] == lookups.entity_properties(spark, folder()).count()
     assert got["question"] == lookups.answer_questions(spark, folder()).count()
+
+
+def test_requested_item_statements(spark):
+    from collections import defaultdict
+    got = builds.requested_item_statements(spark, folder())
+    cols = ["request_id", "qid", "property_id", "datatype_code", "value_type_code", "names"]
+    per_item = defaultdict(list)
+    for r in statements.item_statements(spark, folder()).collect():
+        per_item[r["qid"]].append((r["property_id"], r["datatype_code"], r["value_type_code"], r["names"]))
+    expected = Counter()
+    for rid, subj, _ in brute.unique_requests(folder(), "classes", "related", "properties"):
+        q = brute.digits(subj)
+        for row in per_item.get(q, []):
+            expected[(rid, q) + row] += 1
+    assert bag(got, cols) == expected
