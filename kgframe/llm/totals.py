@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Rows that one task orders.
-BUCKET_ROWS = 100_000
+BUCKET_ROWS = 10_000
 
 
 def with_running_total(rows: DataFrame, group: str, keys: Sequence[str], value: str, seed: str,
