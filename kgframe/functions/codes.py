@@ -1,20 +1,16 @@
 """Dictionary encoding with small, fixed code tables.
 
 A code table of a few dozen names is inlined into the plan as a literal map, so encoding
-needs neither a join nor a broadcast. Larger dictionaries go through a join instead.
+needs neither a join nor a broadcast.
 """
 
 from __future__ import annotations
 
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Above this many entries a dictionary is joined rather than inlined, because map lookups
-# scan the keys linearly.
-INLINE_LIMIT = 256
-
 
 def code_map(codes: dict) -> Column:
     if not codes:
@@ -24,17 +20,4 @@ def code_map(codes: dict) -> Column:
 
 def code_lookup(codes: dict, name: Column) -> Column:
     """The code of ``name`` in ``codes``, null when the name is not listed (or null)."""
-    if len(codes) > INLINE_LIMIT:
-        raise ValueError("code table too large to inline; join it instead")
     return F.try_element_at(code_map(codes), name)
-
-
-def dictionary_as_dict(dictionary: DataFrame, name_col: str = "name", code_col: str = "code",
-                       limit: int = INLINE_LIMIT) -> dict:
-    """Bring a small dictionary table to the driver, checking its size first."""
-    rows = dictionary.select(name_col, code_col).limit(limit + 1).collect()
-    if not rows:
-        raise ValueError("a code table must not be empty")
-    if len(rows) > limit:
-        raise ValueError(f"dictionary has more than {limit} entries; join it instead")
-    return {r[0]: r[1] for r in rows}

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kgframe.functions.joins import broadcast_if_small
 from kgframe.operators.catalog import NAMED_ITEMS_SQL
 from kgframe.sources.dump import ACCEPTED_PROPERTY_ROWS_SQL
 from kgframe.sources.sinks import INDEX_TEXT_SQL
@@ -77,7 +76,7 @@ def build_bitmaps(rows: DataFrame, key_cols: list[str], pos: DataFrame, words: i
     """One bitmap per row of ``rows`` (identified by ``key_cols``, which must be unique per
     row) from the keys of its ``claims`` map. Rows without claims get all-zero words."""
     keys = rows.select(*key_cols, F.explode_outer(F.map_keys("claims")).alias("__key"))
-    hits = keys.join(broadcast_if_small(pos.withColumnRenamed("pid", "__key")), "__key", "left")
+    hits = keys.join(pos.withColumnRenamed("pid", "__key"), "__key", "left")
     word = F.floor(F.col("position") / 64).cast("int")
     bit = F.expr("shiftleft(CAST(1 AS BIGINT), CAST(position % 64 AS INT))")
     aggs = [F.coalesce(F.bit_or(F.when(word == w, bit)), F.lit(0).cast("bigint")).alias(f"w{w}")

@@ -11,6 +11,8 @@ and a partial-then-final min per (item, class) keeps the shortest path.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,7 +72,7 @@ def item_edges(entities: DataFrame) -> DataFrame:
     return edges.join(existing, "dst", "left_semi")
 
 
-def class_ancestors(subclass_edges: DataFrame, start: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def class_ancestors(subclass_edges: DataFrame, start: DataFrame) -> DataFrame:
     """(cls, anc, steps): every class reachable from each start class by subclass edges,
     with the fewest steps (0 for the class itself).
 
@@ -81,7 +83,7 @@ def class_ancestors(subclass_edges: DataFrame, start: DataFrame, max_rounds: int
     levels = [level.withColumn("steps", F.lit(0))]
     seen = level
     sub = subclass_edges.select(F.col("src").alias("anc"), F.col("dst").alias("next"))
-    for step in range(1, max_rounds + 1):
+    for step in count(1):  # ends by itself: there are finitely many pairs
         nxt = (level.join(sub, "anc").select("cls", F.col("next").alias("anc")).distinct()
                .join(seen, ["cls", "anc"], "left_anti")).checkpoint()
         if nxt.isEmpty():

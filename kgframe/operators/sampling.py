@@ -23,9 +23,6 @@ SELECT CAST(row_number() OVER (ORDER BY line_no DESC) - 1 AS INTEGER) AS pos, li
 FROM ({ACCEPTED_ENTITIES_SQL}) e ORDER BY line_no DESC LIMIT 10
 """
 
-# Largest sample whose line numbers are shipped to every task for the text lookup.
-BROADCAST_SAMPLE_LIMIT = 1_000_000
-
 
 def _sample(entities: DataFrame, scanned: DataFrame, n: int, descending: bool) -> DataFrame:
     if n < 0:
@@ -35,7 +32,6 @@ def _sample(entities: DataFrame, scanned: DataFrame, n: int, descending: bool) -
     # The sample holds at most n rows: numbering it in one ordered window is bounded by n.
     numbered = top.select("line_no", "id", (F.row_number().over(Window.orderBy(order)) - 1).cast("int").alias("pos"))
     keys = numbered.select("line_no")
-    keys = F.broadcast(keys) if n <= BROADCAST_SAMPLE_LIMIT else keys
     texts = scanned.join(keys, "line_no", "left_semi")
     return numbered.join(texts, "line_no").select("pos", "line_no", "id", "json")
 

@@ -84,7 +84,7 @@ def value_columns(snak: Column) -> dict[str, Column]:
         "members": F.try_variant_get(v, "$", "map<string,string>"),
         "scalar": F.try_variant_get(v, "$", "string"),
         "raw_value": F.to_json(v),
-        "has_value": v.isNotNull(),
+        "has_value": v.isNotNull() & ~F.is_variant_null(v),
     }
 
 

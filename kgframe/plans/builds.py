@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kgframe import schema as S
-from kgframe.functions.joins import broadcast_if_small
 from kgframe.operators import bitmaps as B
 from kgframe.operators import catalog as C
 from kgframe.operators import dictionaries as DI
@@ -149,7 +148,7 @@ def property_catalogue_build(spark: SparkSession, folder: str, out: str | None =
     props = inp.property_entities()
     info = C.property_info(props)
     index = C.property_index(props).withColumnRenamed("pid", "id")
-    catalogue = info.join(broadcast_if_small(index), "id", "left").select("index", "id", "name", "description")
+    catalogue = info.join(index, "id", "left").select("index", "id", "name", "description")
     _write(catalogue, f"{out}/property_info")
     return spark.read.parquet(f"{out}/property_info")
 
@@ -197,12 +196,22 @@ def full_build(spark: SparkSession, folder: str, out: str | None = None,
     inp = Inputs(spark, folder)
     out = out or scratch_path(spark, "full-build")
     summary = []
+    # What a step was built from is kept beside it, so another dump or shard count builds anew.
+    identity = str((inp.identity("dump_lines"), inp.identity("property_index_lines"), shards))
+
+    def reusable(name: str) -> bool:
+        path = f"{out}/_built/{name}"
+        return committed(spark, path) and spark.read.text(path, wholetext=True).first()[0].strip() == identity
+
+    def finished(name: str) -> None:
+        spark.createDataFrame([(identity,)], "value string").coalesce(1).write.mode("overwrite").text(f"{out}/_built/{name}")
 
     def step(name: str, build, schema=None) -> DataFrame:
         path = f"{out}/{name}"
         state = "reused"
-        if not committed(spark, path):
+        if not reusable(name):
             build(path)
+            finished(name)
             state = "built"
         reader = spark.read.schema(schema) if schema is not None else spark.read
         summary.append((name, state))
@@ -226,14 +235,11 @@ def full_build(spark: SparkSession, folder: str, out: str | None = None,
     step("item_bitmap", lambda p: _write(item_bitmaps(ents, spark.read.parquet(f"{out}/property_index")), p))
     step("type_dictionaries", lambda p: _write(DI.type_dictionaries(ents), p))
 
-    def statements(p):
-        write_sharded_statements(spark, ents, p, shards)
-        spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(p + "/_done")
-    path = f"{out}/statements"
-    if committed(spark, path + "/_done"):
+    if reusable("statements"):
         summary.append(("statements", "reused"))
     else:
-        statements(path)
+        write_sharded_statements(spark, ents, f"{out}/statements", shards)
+        finished("statements")
         summary.append(("statements", "built"))
 
     counts = []

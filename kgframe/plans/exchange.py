@@ -16,8 +16,9 @@ from kgframe.sources import sinks
 from kgframe.sources.inputs import Inputs
 
 ITEM_INFO_SCHEMA = "index bigint, id string, name string, description string"
-# Declared column types of the published catalogue table.
-ITEM_INFO_COLUMN_TYPES = "index BIGINT, id VARCHAR(64), name VARCHAR(32672), description VARCHAR(32672)"
+# Declared column types of the published catalogue table. Text columns take the database's own
+# type for text of any length.
+ITEM_INFO_COLUMN_TYPES = "index BIGINT"
 # An in-process database: it lives inside this JVM only, needs no server and opens no port.
 EMBEDDED_DB_URL = "jdbc:derby:memory:kgframe;create=true"
 

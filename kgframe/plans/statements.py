@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kgframe.functions.joins import broadcast_if_small
 from kgframe.functions.text import numeric_id, trim_control
 from kgframe.operators import bitmaps as B
 from kgframe.operators import catalog as C
@@ -62,9 +61,8 @@ def distinct_value_types(spark: SparkSession, folder: str) -> DataFrame:
 
 def _halves(entities: DataFrame, bound: int) -> list[DataFrame]:
     """The entity rows of each half of the id split, as two separate inputs."""
-    halves = C.id_range(entities, bound).select("line_no", "half")
-    return [entities.join(halves.where(F.col("half") == h).select("line_no"), "line_no", "left_semi")
-            for h in (0, 1)]
+    items = C.numbered_items(entities)
+    return [items.where(half).drop("num_id") for half in (F.col("num_id") < bound, F.col("num_id") >= bound)]
 
 
 def datatype_dict(spark: SparkSession, folder: str, bound: int = DEFAULT_ID_BOUND) -> DataFrame:
@@ -98,7 +96,7 @@ def property_index_join(spark: SparkSession, folder: str) -> DataFrame:
     it = inp.entities().where(F.col("type") == "item")
     keys = it.select("line_no", numeric_id("id", "Q").alias("qid"), F.explode(F.map_keys("claims")).alias("pid"))
     idx = property_index_file(inp)
-    return keys.join(broadcast_if_small(idx), "pid").select("line_no", "qid", "pid", "index")
+    return keys.join(idx, "pid").select("line_no", "qid", "pid", "index")
 
 
 def item_bitmaps(entities: DataFrame, index: DataFrame, base: int = 0, words: int | None = None) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import types as T
 # first, so that their shape (object, empty list, anything else) can be checked exactly
 # before they are parsed into maps; id and type are variants so that only JSON strings
 # count as an id or a type.
-CORRUPT_COLUMN = "_corrupt_record"
 ENTITY_TOP_LEVEL = T.StructType([
     T.StructField("id", T.VariantType()),
     T.StructField("type", T.VariantType()),
@@ -24,7 +23,6 @@ ENTITY_TOP_LEVEL = T.StructType([
     T.StructField("aliases", T.StringType()),
     T.StructField("sitelinks", T.StringType()),
     T.StructField("claims", T.StringType()),
-    T.StructField(CORRUPT_COLUMN, T.StringType()),
 ])
 
 TERM = T.StructType([T.StructField("language", T.StringType()), T.StructField("value", T.StringType())])

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -57,14 +56,3 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the checkpoint root for one output of one run."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/kgframe-{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_dir(path: str) -> str:
-    """Strip a ``file:`` scheme so a local path can be handed to Python file APIs."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def ensure_parent(path: str) -> None:
-    p = local_dir(path)
-    if "://" not in p:
-        os.makedirs(os.path.dirname(p) or ".", exist_ok=True)

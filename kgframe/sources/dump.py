@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kgframe import schema as S
 from kgframe.functions.text import trim_control
@@ -164,6 +165,25 @@ def _terms_ok(parsed: Column) -> Column:
     return F.forall(F.map_values(parsed), lambda t: t.isNotNull() & t["value"].isNotNull())
 
 
+def _object(raw: Column, dtype: T.DataType) -> Column:
+    return F.when(raw.startswith("{"), F.from_json(raw, dtype))
+
+
+def _good_entries(raw: Column, dtype: T.MapType) -> Column:
+    """The entries of an object that parse, when another entry keeps it from parsing as a whole."""
+    entries = F.from_json(raw, "map<string,string>")
+    return F.map_filter(F.transform_values(entries, lambda k, v: _object(v, dtype.valueType)), lambda k, v: v.isNotNull())
+
+
+def _good_lists(raw: Column, dtype: T.MapType) -> Column:
+    """The same for an object of lists: an odd list element costs only itself."""
+    def good(listed: Column) -> Column:
+        elements = F.transform(F.from_json(listed, "array<string>"), lambda e: _object(e, dtype.valueType.elementType))
+        return F.filter(elements, lambda e: e.isNotNull())
+    entries = F.from_json(raw, "map<string,string>")
+    return F.map_filter(F.transform_values(entries, lambda k, v: good(v)), lambda k, v: v.isNotNull())
+
+
 def parse_json_entities(texts: DataFrame, json_col: str = "json") -> DataFrame:
     """Parse entity JSON texts into typed columns plus ``accepted`` and ``reason``.
 
@@ -172,15 +192,16 @@ def parse_json_entities(texts: DataFrame, json_col: str = "json") -> DataFrame:
     absent, an object or an empty list, and every label and description is an object with
     a value. Rejected rows keep ``reason``; their typed columns are not meaningful.
     """
-    top = F.from_json(F.col(json_col), S.ENTITY_TOP_LEVEL,
-                      {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": S.CORRUPT_COLUMN})
-    df = texts.withColumn("__top", top)
+    # Read as a list, so that text after the object makes the list invalid or longer.
+    listed = F.from_json(F.concat(F.lit("["), F.col(json_col), F.lit("]")), T.ArrayType(S.ENTITY_TOP_LEVEL))
+    df = texts.withColumn("__list", listed).withColumn("__top", F.when(F.size("__list") == 1, F.get("__list", F.lit(0)))).drop("__list")
     t = F.col("__top")
     df = df.withColumn("__id", _json_string(t["id"])).withColumn("__type", _json_string(t["type"]))
     shapes = {f: _shape(t[f]) for f in MAP_FIELDS}
 
-    def parsed(field: str, dtype) -> Column:
-        return F.when(shapes[field] == "object", F.from_json(t[field], dtype))
+    def parsed(field: str, dtype, by_entry=None) -> Column:
+        whole = F.from_json(t[field], dtype)
+        return F.when(shapes[field] == "object", F.coalesce(whole, by_entry(t[field], dtype)) if by_entry else whole)
 
     labels = parsed("labels", S.TERM_MAP)
     descriptions = parsed("descriptions", S.TERM_MAP)
@@ -188,9 +209,9 @@ def parse_json_entities(texts: DataFrame, json_col: str = "json") -> DataFrame:
         "*",
         labels.alias("__labels"),
         descriptions.alias("__descriptions"),
-        parsed("aliases", S.ALIAS_MAP).alias("__aliases"),
-        parsed("sitelinks", S.SITELINK_MAP).alias("__sitelinks"),
-        parsed("claims", S.CLAIMS).alias("__claims"),
+        parsed("aliases", S.ALIAS_MAP, _good_lists).alias("__aliases"),
+        parsed("sitelinks", S.SITELINK_MAP, _good_entries).alias("__sitelinks"),
+        parsed("claims", S.CLAIMS, _good_lists).alias("__claims"),
         *[shapes[f].alias(f"__shape_{f}") for f in MAP_FIELDS],
     )
 
@@ -203,7 +224,7 @@ def parse_json_entities(texts: DataFrame, json_col: str = "json") -> DataFrame:
         p = F.col(f"__{field}")
         return (F.col(f"__shape_{field}") == "object") & (p.isNull() | ~_terms_ok(p))
 
-    reason = (F.when(t.isNull() | t[S.CORRUPT_COLUMN].isNotNull(), F.lit("not a JSON object"))
+    reason = (F.when(t.isNull(), F.lit("not a JSON object"))
               .when(F.col("__id").isNull(), F.lit("missing id"))
               .when(F.col("__type").isNull(), F.lit("missing type"))
               .when(bad_shape, F.lit("member is neither an object nor an empty list"))
@@ -231,7 +252,7 @@ def parse_json_entities(texts: DataFrame, json_col: str = "json") -> DataFrame:
         F.lower(trim_control(F.col("__type"))).alias("type"),
         t["datatype"].alias("datatype"),
         t["lastrevid"].try_cast("bigint").alias("lastrevid"),
-        F.try_to_timestamp(t["modified"], F.lit("yyyy-MM-dd'T'HH:mm:ssX")).alias("modified"),
+        F.when(t["modified"].endswith("Z"), F.try_to_timestamp(t["modified"], F.lit("yyyy-MM-dd'T'HH:mm:ssX"))).alias("modified"),
         term_values("labels").alias("labels"),
         term_values("descriptions").alias("descriptions"),
         aliases.alias("aliases"),

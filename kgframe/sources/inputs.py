@@ -8,34 +8,29 @@ and every later job of the session reads it back instead of parsing again.
 
 from __future__ import annotations
 
-import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kgframe import schema as S
-from kgframe.session import local_dir, scratch_path
+from kgframe.session import scratch_path
 from kgframe.sources import dump as D
 
 _LOCK = threading.Lock()
 _MATERIALISED: dict[tuple, tuple] = {}
 
 
-def _fingerprint(path: str) -> tuple:
-    """Identify a table's current content by its files' sizes and modification times."""
-    p = local_dir(path)
-    if not os.path.exists(p):
-        return (path,)
-    if os.path.isfile(p):
-        st = os.stat(p)
-        return (path, st.st_size, st.st_mtime_ns)
-    parts = []
-    for root, _, files in os.walk(p):
-        for name in sorted(files):
-            st = os.stat(os.path.join(root, name))
-            parts.append((name, st.st_size, st.st_mtime_ns))
-    return (path, tuple(parts))
+def _fingerprint(spark: SparkSession, path: str) -> tuple:
+    """Identify a table's current content by its files' names, sizes and modification times, on
+    any file system that Spark reads."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files, found = system.listFiles(root, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append((status.getPath().getName(), status.getLen(), status.getModificationTime()))
+    return (path, *sorted(found))
 
 
 class Inputs:
@@ -48,6 +43,10 @@ class Inputs:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def identity(self, name: str) -> tuple:
+        """Changes whenever the table's files do."""
+        return _fingerprint(self.spark, self.path(name))
+
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
@@ -76,8 +75,7 @@ class Inputs:
     def _materialise(self, kind: str, build, partition_by: tuple[str, ...]) -> DataFrame:
         """Write ``build()`` once per session and input, partitioned so that readers of one
         kind of row (accepted items, properties, rejects) prune the others at the scan."""
-        key = (self.spark.sparkContext.applicationId, kind, _fingerprint(self.path(
-            "dump_lines" if kind == "dump" else "property_items")))
+        key = (self.spark.sparkContext.applicationId, kind, self.identity("dump_lines" if kind == "dump" else "property_items"))
         with _LOCK:
             hit = _MATERIALISED.get(key)
             if hit is None:

@@ -41,19 +41,27 @@ SELECT index, pid FROM (
 """
 
 
+def _map_text(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    return df.select(*[F.regexp_replace(F.col(c), pattern, replacement).alias(c) if t == "string" else F.col(c) for c, t in df.dtypes])
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a headerless CSV folder, replacing an earlier one."""
+    """Write a headerless CSV folder, replacing an earlier one.
+
+    A text that is the null marker, or the marker after more backslashes, gets one backslash more."""
+    df = _map_text(df, r"^(\\+N)\z", r"\\$1")
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a CSV folder written by :func:`write_csv` with a declared schema."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    return _map_text(spark.read.options(**CSV_OPTIONS).schema(schema).csv(path), r"^\\(\\+N)\z", "$1")
 
 
 def delimited_lines(df: DataFrame, cols: list[str], sep: str = S.LIST_SEPARATOR) -> DataFrame:
-    """One text line per row: the fields joined by ``sep``, nulls written as empty fields."""
-    return df.select(F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols]).alias("value"))
+    """One text line per row: the fields joined by ``sep``, nulls written as empty fields and
+    line breaks inside a field as spaces."""
+    return df.select(F.concat_ws(sep, *[F.coalesce(F.regexp_replace(F.col(c).cast("string"), "[\r\n]+", " "), F.lit("")) for c in cols]).alias("value"))
 
 
 def write_text(df: DataFrame, path: str) -> None:

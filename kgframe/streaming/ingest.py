@@ -56,6 +56,6 @@ def dump_stream_ingest(spark: SparkSession, folder: str, out: str | None = None,
     arrived, and return the entity table."""
     out = out or scratch_path(spark, "stream-ingest")
     checkpoint = checkpoint or f"{out}/_checkpoint"
-    q = start_dump_stream(spark, folder, out, checkpoint, glob="dump_lines.parquet")
+    q = start_dump_stream(spark, f"{folder.rstrip('/')}/dump_lines.parquet", out, checkpoint)
     q.awaitTermination()
     return read_ingested(spark, out)
