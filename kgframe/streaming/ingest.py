@@ -56,6 +56,11 @@ def dump_stream_ingest(spark: SparkSession, folder: str, out: str | None = None,
     arrived, and return the entity table."""
     out = out or scratch_path(spark, "stream-ingest")
     checkpoint = checkpoint or f"{out}/_checkpoint"
-    q = start_dump_stream(spark, f"{folder.rstrip('/')}/dump_lines.parquet", out, checkpoint)
+    table = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/dump_lines.parquet")
+    files = table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(table).isDirectory():
+        q = start_dump_stream(spark, table.toString(), out, checkpoint)
+    else:  # a stream reads folders only
+        q = start_dump_stream(spark, folder, out, checkpoint, glob=table.getName())
     q.awaitTermination()
     return read_ingested(spark, out)
