@@ -257,9 +257,11 @@ def _pair_answers(pairs: DataFrame, statements: DataFrame, item_names: DataFrame
     st = statements.join(resolved.select("qid", "property_id").distinct(), ["qid", "property_id"], "left_semi")
     hits = resolved.join(st, ["qid", "property_id"])
     target = F.try_element_at("members", F.lit("numeric-id")).try_cast("bigint")
-    hits = hits.withColumn("target_id", F.when(F.col("datatype_code") == 5, target))
+    # Answers that are no item get negative numbers, which match no item and spread over all tasks.
+    no_item = -1 - F.pmod(F.xxhash64("qid", "property_id", "values"), F.lit(1 << 20))
+    hits = hits.withColumn("target_id", F.coalesce(F.when(F.col("datatype_code") == 5, target), no_item))
     target_names = (item_names.select(F.col("num_id").alias("target_id"), F.col("name").alias("target_name"))
-                    .join(hits.select("target_id").where(F.col("target_id").isNotNull()).distinct(),
+                    .join(hits.select("target_id").where("target_id >= 0").distinct(),
                           "target_id", "left_semi"))
     hits = hits.join(target_names, "target_id", "left")
     hits = hits.where((F.col("datatype_code") != 5) | F.col("target_name").isNotNull())
