@@ -22,8 +22,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 ANCHOR_WORDS = 10
 #: Windows of a document handled at once, so that memory does not follow the length of a text.
 BLOCK = 1 << 18
-#: Bytes that tell a window from others at the same anchor.
-WINDOW_BYTES = 5
 #: Documents that are looked through for very common anchors, and the share that has such one.
 SAMPLE, COMMON = 5_000, 0.005
 
@@ -83,8 +81,8 @@ def _seed_rows(key: np.ndarray, doc: np.ndarray, first: np.ndarray, count: np.nd
     if hashes is None:
         windows = pa.nulls(len(key), pa.binary())
     else:
-        data = np.ascontiguousarray(hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :WINDOW_BYTES])
-        offsets = np.append(0, np.cumsum(count) * WINDOW_BYTES).astype(np.int32)
+        data = np.ascontiguousarray(hashes.astype("<u8"))  # whole, as parts of hashes would match by chance in large tables
+        offsets = np.append(0, np.cumsum(count) * data.itemsize).astype(np.int32)
         windows = pa.Array.from_buffers(pa.binary(), len(key), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
     columns = [pa.array(np.ascontiguousarray(c).view(np.int64)) for c in (key, doc, first, count)]
     return pa.RecordBatch.from_arrays([*columns, windows], schema=_SEEDS)
@@ -127,10 +125,7 @@ def _extend(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     key, doc, first, count = (rows[c].to_numpy() for c in ("key", "doc_id", "first", "count"))
     same = key[1:] == key[:-1]
     meets = np.flatnonzero((np.append(same, False) | np.append(False, same)[:len(key)]) & ~known)
-    data = np.frombuffer(b"".join(rows["windows"].take(pa.array(meets)).to_pylist()), dtype=np.uint8).reshape(-1, WINDOW_BYTES)
-    window = np.zeros((len(data), 8), dtype=np.uint8)
-    window[:, :WINDOW_BYTES] = data
-    window = window.view("<u8").reshape(-1)
+    window = np.frombuffer(b"".join(rows["windows"].take(pa.array(meets)).to_pylist()), dtype="<u8")
     row = np.repeat(meets, count[meets])
     at = first[row] + np.arange(len(row)) - np.repeat(np.cumsum(count[meets]) - count[meets], count[meets])
     order = np.lexsort((doc[row], window, key[row]))
