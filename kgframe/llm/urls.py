@@ -80,21 +80,20 @@ class TokenRules:
         return self.rules[min(full)].verdict if full else ALLOW
 
 
-def mine_rules(urls: DataFrame, labels: UrlList, support: float = 0.002, confidence: float = 0.8,
-               tokens_per_url: int = 10) -> TokenRules:
+def mine_rules(urls: DataFrame, labels: UrlList, support: float = 0.002, confidence: float = 0.8) -> TokenRules:
     """Mine token combinations that go with a verdict from the URLs that the list covers.
 
-    urls: column ``url``. support: least share of the labelled URLs that a rule has to fit, which
-    bounds the number of rules. tokens_per_url: how many tokens of a labelled URL are mined, the
-    host's from the right first; it bounds the combinations that one URL can make. A rule is
-    left out if one with fewer tokens is as sure of the same verdict.
+    urls: column ``url``. support: least share of the labelled URLs that a rule has to fit.
+    FP-growth first drops the tokens below it, which can be in no rule, and combines all others,
+    however deep in the URL they stand. A rule is left out if one with fewer tokens is as sure of
+    the same verdict.
     """
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             baskets = []
             for host, path in map(split_url, batch["url"].to_pylist()):
                 if found := labels.match(host, path):
-                    baskets.append([_VERDICT + found[1], *url_tokens(host, path)[:tokens_per_url]])
+                    baskets.append([_VERDICT + found[1], *url_tokens(host, path)])
             yield pa.RecordBatch.from_arrays([pa.array(baskets, pa.list_(pa.string()))], ["items"])
 
     baskets = urls.select("url").mapInArrow(label, "items array<string>")

@@ -82,6 +82,13 @@ def test_url_rules(spark):
     assert seen[56] == ("b.org", "/en/1", None, urls.ALLOW)
 
 
+def test_url_rules_reach_deep_segments(spark):
+    data = [(f"http://{'bad' if i % 2 else 'good'}.net/a/b/c/d/e/f/g/h/{'ads' if i % 2 else 'en'}/{i}",) for i in range(40)]
+    labels = urls.UrlList({"bad.net/": urls.BLOCK, "good.net/": urls.ALLOW})
+    rules = urls.mine_rules(spark.createDataFrame(data, "url string"), labels, support=0.1)
+    assert rules.judge(urls.url_tokens("x.org", "/ads/1")) == urls.BLOCK
+
+
 def test_pipeline(spark):
     docs = corpus.table(spark)
     folder = None
