@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kgframe.llm.store import stored
@@ -66,19 +66,30 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     """How much of each document the mix takes: one row per row of ``docs``.
 
     Returns ``doc_id``, ``size`` (words of the text, 0 if null), ``source_size``, ``target``, and
-    ``taken``, the words taken with repeats counted, at most ``most_repeats`` times ``size``, and
-    ``mix_start``, where the document starts in its source's stream of words. A null source is
-    a source of its own. The order follows ``doc_id`` and the seed alone, so reruns agree.
+    ``taken``, the words taken with repeats counted, at most ``most_repeats`` times ``size``,
+    ``mix_start``, where the document starts in its source's stream of words, and ``shard_words``,
+    how many of the taken words go to each shard: the stream is cut into the shards' blocks, one
+    shard after the other. A null source is a source of its own. The order follows ``doc_id`` and
+    the seed alone, so reruns agree.
     """
     group = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))  # joins drop null keys
     sized = stored(docs.select("doc_id", "source", group.alias("group"), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "sizes")
     sources = sized.groupBy("group", "source").agg(F.sum("size").alias("source_size"))
     targets = stored(source_targets(sources, weights, share, most_repeats), "targets")
-    quotas = block_quotas(targets, block_words, shards).groupBy("group").agg(F.sum("blocks").alias("blocks"))
-    wanted = F.least(F.coalesce("blocks", F.lit(0)) * block_words, F.col("source_size") * most_repeats)
-    about = targets.join(quotas, "group", "left").select("group", "source_size", "target", wanted.alias("wanted"))
+    quotas = block_quotas(targets, block_words, shards).groupBy("group")
+    # Where each shard's blocks end in the stream of the source.
+    blocks = quotas.agg(*[F.sum(F.when(F.col("shard") <= s, F.col("blocks")).otherwise(0)).alias(f"upto_{s}") for s in range(shards)])
+    ends = [F.least(F.coalesce(f"upto_{s}", F.lit(0)) * block_words, F.col("source_size") * most_repeats) for s in range(shards)]
+    about = targets.join(blocks, "group", "left").select("group", "source_size", "target", F.array(*ends).alias("ends"))
     rows = with_running_total(sized, "group", ["doc_id", "size"], "size", seed, about)
-    passes = F.when(F.col("source_size") > 0, F.floor(F.col("wanted") / F.col("source_size"))).otherwise(0)
-    rest = F.col("wanted") - passes * F.col("source_size")
-    taken = passes * F.col("size") + F.greatest(F.lit(0), F.least("size", rest - F.col("before")))
-    return rows.select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"), F.col("before").cast("long").alias("mix_start"))
+
+    def words_before(end: Column) -> Column:
+        """The document's words in the first ``end`` words of the stream."""
+        passes = F.when(F.col("source_size") > 0, F.floor(end / F.col("source_size"))).otherwise(0)
+        rest = end - passes * F.col("source_size")
+        return (passes * F.col("size") + F.greatest(F.lit(0), F.least("size", rest - F.col("before")))).cast("long")
+
+    rows = rows.withColumn("upto", F.transform("ends", words_before))
+    each = F.transform("upto", lambda words, s: words - F.when(s > 0, F.get("upto", s - 1)).otherwise(0))
+    return rows.select("doc_id", "size", "source_size", "target", F.get("upto", F.lit(shards - 1)).alias("taken"),
+                       F.col("before").cast("long").alias("mix_start"), each.alias("shard_words"))

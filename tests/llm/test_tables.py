@@ -89,6 +89,27 @@ def test_url_rules_reach_deep_segments(spark):
     assert rules.judge(urls.url_tokens("x.org", "/ads/1")) == urls.BLOCK
 
 
+def test_shards_take_their_blocks_of_each_stream(spark):
+    docs = corpus.table(spark)
+    found = mixing.mix_sources(docs, block_words=4, shards=3)
+    source = {r[0]: r[3] for r in corpus.rows()}
+    streams, took, targets = defaultdict(list), defaultdict(Counter), {}
+    for n, row in enumerate(sorted(found.collect(), key=lambda r: r.mix_start)):
+        streams[source[row.doc_id]] += [n] * row.size
+        targets[source[row.doc_id]] = row.target
+        assert len(row.shard_words) == 3 and sum(row.shard_words) == row.taken
+        for shard, words in enumerate(row.shard_words):
+            took[source[row.doc_id], shard][n] += words
+    names = {"" if s is None else f"={s}": s for s in targets}
+    quotas = mixing.block_quotas(spark.createDataFrame([(g, targets[s]) for g, s in names.items()], "group string, target double"), block_words=4, shards=3)
+    at = Counter()
+    for row in sorted(quotas.collect(), key=lambda r: r.shard):
+        s = names[row.group]
+        words = (2 * streams[s])[at[s]:at[s] + 4 * row.blocks]
+        at[s] += 4 * row.blocks
+        assert +took[s, row.shard] == Counter(words)
+
+
 def test_pipeline(spark):
     docs = corpus.table(spark)
     folder = None
