@@ -21,8 +21,9 @@ LEAST_LANGUAGE_SCORE = 0.2
 SHARDS = 8
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Give each row a number of its own, ``__row``, as ids can be missing or repeat. Stored, so that it stays."""
+    return stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,19 +36,22 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies, and one row of each id.
 
-    Rows without an id can't be told apart and stay.
+    Of a group in which no document has an id, one stays too.
     """
-    groups = near_duplicates(docs, shingle_words=4, max_distance=4)
-    kept = _without(docs, groups.where("doc_id <> component_id"))
-    if groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
-        return kept
-    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).union(kept.where("doc_id is null"))
+    rows = _numbered(docs)
+    groups = near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text"), shingle_words=4, max_distance=4)
+    members = rows.select("__row", "doc_id").join(groups.select(F.col("doc_id").alias("__row"), "component_id"), "__row")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "__row")).alias("first")).select("first.*")
+    kept = first.groupBy("doc_id", F.when(F.col("nameless"), F.col("__row")).alias("own")).agg(F.min("__row").alias("__row"))
+    return rows.join(kept.select("__row"), "__row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents of which passages of the table ``benchmark`` make up a twentieth or more."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return _without(docs, find_contamination(docs, benchmark).where("contaminated"))
+    rows = _numbered(docs)
+    found = find_contamination(rows.select(F.col("__row").alias("doc_id"), "text"), benchmark).where("contaminated")
+    return rows.join(found.select(F.col("doc_id").alias("__row")), "__row", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Mixing, sharding, URL rules, the pipeline, and empty tables."""
 
 import os
+import random
 import sys
 from collections import Counter, defaultdict
 from fractions import Fraction
@@ -124,6 +125,18 @@ def test_pipeline(spark):
     assert corpus_pipeline.shard(spark, docs, folder).where("shard between 0 and 7").count() == docs.count()
 
 
+def test_rows_without_an_id_are_removed_too(spark, tmp_path):
+    """The texts are made up."""
+    rng = random.Random(11)
+    copied, leaked, clean = (corpus.words(rng, 80) for _ in range(3))
+    spark.createDataFrame([(1, leaked)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = corpus.table(spark, [(i, text, "en", "s", "k", 1, 1) for i, text in [(None, copied), (7, copied), (None, leaked), (None, leaked), (None, clean)]])
+    single = corpus_pipeline.keep_one_of_near_copies(spark, docs, "")
+    assert Counter((r.doc_id, r.text) for r in single.collect()) == Counter([(7, copied), (None, leaked), (None, clean)])
+    kept = corpus_pipeline.drop_benchmark_passages(spark, docs, str(tmp_path))
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(None, copied), (7, copied), (None, clean)])
+
+
 def test_empty_tables(spark):
     docs, nothing = corpus.table(spark, []), spark.createDataFrame([], "item_id long, text string, page_id long, url string")
     model = language.learn_languages(docs)
