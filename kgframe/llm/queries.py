@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kgframe.llm import decontamination, language, lines, mixing, quality, sharding, simhash, substrings, tokens, urls
+from kgframe.llm import clustering, decontamination, divergence, language, licenses, lines, mixing, quality, sharding, simhash, substrings, tokens, urls
 
 #: Hosts and paths with a known verdict.
 URL_RULES = {"net/": urls.BLOCK, "example.net/en/": urls.ALLOW, "example.com/de/": urls.BLOCK, "org/fr/": urls.ALLOW}
@@ -72,3 +72,18 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard and the place in it of every document."""
     return sharding.shard_table(_table(spark, folder, "documents"), shards=8)
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every usable embedding vector of 64 components."""
+    return clustering.cluster_vectors(_table(spark, folder, "embeddings"), components=64, clusters=16, rounds=3)
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The license notices in every document."""
+    return licenses.scan_licenses(_table(spark, folder, "documents"))
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms that set each source off."""
+    return divergence.source_divergence(_table(spark, folder, "documents"), least_docs=10, top_terms=10)
