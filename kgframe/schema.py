@@ -57,6 +57,11 @@ STATEMENT = T.StructType([
     T.StructField("references", T.ArrayType(REFERENCE)),
 ])
 CLAIMS = T.MapType(T.StringType(), T.ArrayType(STATEMENT))
+CLAIMS_OR_BROKEN = T.StructType([T.StructField("claims", CLAIMS), T.StructField("broken", T.StringType())])
+
+# A statement and a reference whose maps are still JSON text, for those that do not parse as a whole.
+STATEMENT_TEXT = T.StructType([T.StructField(f.name, T.StringType() if f.name in ("qualifiers", "references") else f.dataType) for f in STATEMENT])
+REFERENCE_TEXT = T.StructType([T.StructField("hash", T.StringType()), T.StructField("snaks", T.StringType())])
 
 # The parsed entity table every later job reads.
 ENTITY_COLUMNS = [

@@ -8,6 +8,8 @@ of every later job.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -169,6 +171,11 @@ def _object(raw: Column, dtype: T.DataType) -> Column:
     return F.when(raw.startswith("{"), F.from_json(raw, dtype))
 
 
+def _value(text: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often body uses it."""
+    return F.transform(F.array(text), body)[0]
+
+
 def _good_entries(raw: Column, dtype: T.MapType) -> Column:
     """The entries of an object that parse, when another entry keeps it from parsing as a whole."""
     entries = F.from_json(raw, "map<string,string>")
@@ -184,6 +191,30 @@ def _good_lists(raw: Column, dtype: T.MapType) -> Column:
     return F.map_filter(F.transform_values(entries, lambda k, v: good(v)), lambda k, v: v.isNotNull())
 
 
+def _good_statement(raw: Column) -> Column:
+    """A statement of which an odd qualifier or reference snak costs only itself."""
+    def reference(r: Column) -> Column:
+        return F.struct(r["hash"].alias("hash"), _good_lists(r["snaks"], S.SNAK_MAP).alias("snaks"))
+
+    def rebuilt(s: Column) -> Column:
+        listed = F.filter(F.transform(F.from_json(s["references"], "array<string>"), lambda r: _object(r, S.REFERENCE_TEXT)), lambda r: r.isNotNull())
+        parts = [s[f].alias(f) for f in ("id", "type", "rank", "mainsnak")]
+        return F.when(s.isNotNull(), F.struct(*parts, _good_lists(s["qualifiers"], S.SNAK_MAP).alias("qualifiers"), F.transform(listed, reference).alias("references")))
+
+    return _value(_object(raw, S.STATEMENT_TEXT), rebuilt)
+
+
+def _claims(raw: Column) -> Column:
+    """The statements by property. They are parsed at once; only where something in them is odd,
+    which the parser reports in ``broken``, statement by statement."""
+    def careful(listed: Column) -> Column:
+        return F.filter(F.transform(F.from_json(listed, "array<string>"), _good_statement), lambda s: s.isNotNull())
+
+    by_statement = F.map_filter(F.transform_values(F.from_json(raw, "map<string,string>"), lambda k, v: careful(v)), lambda k, v: v.isNotNull())
+    whole = F.from_json(F.concat(F.lit('{"claims":'), raw, F.lit("}")), S.CLAIMS_OR_BROKEN, {"columnNameOfCorruptRecord": "broken"})
+    return _value(whole, lambda w: F.when(w["broken"].isNull(), w["claims"]).otherwise(by_statement))
+
+
 def parse_json_entities(texts: DataFrame, json_col: str = "json") -> DataFrame:
     """Parse entity JSON texts into typed columns plus ``accepted`` and ``reason``.
 
@@ -192,9 +223,12 @@ def parse_json_entities(texts: DataFrame, json_col: str = "json") -> DataFrame:
     absent, an object or an empty list, and every label and description is an object with
     a value. Rejected rows keep ``reason``; their typed columns are not meaningful.
     """
-    # Read as a list, so that text after the object makes the list invalid or longer.
-    listed = F.from_json(F.concat(F.lit("["), F.col(json_col), F.lit("]")), T.ArrayType(S.ENTITY_TOP_LEVEL))
-    df = texts.withColumn("__list", listed).withColumn("__top", F.when(F.size("__list") == 1, F.get("__list", F.lit(0)))).drop("__list")
+    # Read as a list of the text and an end mark that no text can hold, its own hash. Text after the
+    # object, a closing bracket included, makes the list invalid or longer, or parts it from the mark.
+    mark = F.hex(F.xxhash64(json_col))
+    listed = F.from_json(F.concat(F.lit("["), F.col(json_col), F.lit(',{"datatype":"'), mark, F.lit('"}]')), T.ArrayType(S.ENTITY_TOP_LEVEL))
+    alone = (F.size("__list") == 2) & (F.get("__list", F.lit(1))["datatype"] == mark)
+    df = texts.withColumn("__list", listed).withColumn("__top", F.when(alone, F.get("__list", F.lit(0)))).drop("__list")
     t = F.col("__top")
     df = df.withColumn("__id", _json_string(t["id"])).withColumn("__type", _json_string(t["type"]))
     shapes = {f: _shape(t[f]) for f in MAP_FIELDS}
@@ -211,7 +245,7 @@ def parse_json_entities(texts: DataFrame, json_col: str = "json") -> DataFrame:
         descriptions.alias("__descriptions"),
         parsed("aliases", S.ALIAS_MAP, _good_lists).alias("__aliases"),
         parsed("sitelinks", S.SITELINK_MAP, _good_entries).alias("__sitelinks"),
-        parsed("claims", S.CLAIMS, _good_lists).alias("__claims"),
+        F.when(shapes["claims"] == "object", _claims(t["claims"])).alias("__claims"),
         *[shapes[f].alias(f"__shape_{f}") for f in MAP_FIELDS],
     )
 
@@ -284,8 +318,10 @@ def require_no_rejects(parsed: DataFrame) -> None:
 
 
 def accepted_entities(parsed: DataFrame) -> DataFrame:
-    """The entity table: accepted rows with the entity columns."""
-    return parsed.where("accepted").select(*S.ENTITY_COLUMNS)
+    """The entity table: accepted rows with the entity columns.
+
+    A stored table is cut by type, and a blank text in a folder name comes back as null."""
+    return parsed.where("accepted").withColumn("type", F.coalesce("type", F.lit(""))).select(*S.ENTITY_COLUMNS)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
