@@ -245,6 +245,13 @@ def _question_keys(requests: DataFrame) -> DataFrame:
         "request_id", name_key("subject").alias("skey"), name_key("relation").alias("rkey"))
 
 
+def asked_subjects(requests: DataFrame, item_names: DataFrame) -> DataFrame:
+    """Distinct ``qid`` of the items that questions name."""
+    keys = _question_keys(requests).select("skey").where("skey is not null").distinct()
+    return (item_names.select(name_key("name").alias("skey"), F.col("num_id").alias("qid"))
+            .join(keys, "skey", "left_semi").select("qid").distinct())
+
+
 def _pair_answers(pairs: DataFrame, statements: DataFrame, item_names: DataFrame,
                   property_names: DataFrame) -> DataFrame:
     """Answers per distinct (subject key, relation key) pair."""

@@ -65,21 +65,35 @@ def _stats_frame(spark: SparkSession, stats: C.ItemStats, shards: int | None = N
     return spark.createDataFrame([tuple(values)], schema)
 
 
+def write_shard_stats(spark: SparkSession, stats: C.ItemStats, shards: int, path: str) -> None:
+    _write(_stats_frame(spark, stats, shards), path)
+
+
+def write_sharded(rows: DataFrame, path: str, stats: C.ItemStats, shards: int) -> None:
+    """Write rows with a column ``qid`` as a table cut into range shards.
+
+    Each shard is cut further into equal id ranges, one for each task, and sorted by item, so shard
+    files stay contiguous in id and their statistics let lookups skip row groups. The ranges follow
+    from the stored statistics: the input is neither sampled nor computed twice."""
+    spark = rows.sparkSession
+    slices = -(-int(spark.conf.get("spark.sql.shuffle.partitions")) // shards)
+    width = max(stats.count // shards, 1)
+    placed = rows.withColumn("__index", C.scaled_index_column(F.col("qid"), stats))
+    placed = placed.withColumn("shard", C.shard_column("__index", stats, shards))
+    within = F.expr(f"(`__index` - 1 - shard * {width}) * {slices} div {width}")
+    slice_no = F.coalesce(F.least(F.greatest(within, F.lit(0)), F.lit(slices - 1)), F.lit(0))
+    order = [c for c in ("shard", "qid", "property_id") if c in placed.columns]
+    placed = placed.repartitionById(shards * slices, (F.col("shard") * slices + slice_no).cast("int")).sortWithinPartitions(*order)
+    _write(placed.drop("__index"), path, partition_by="shard")
+
+
 def write_sharded_statements(spark: SparkSession, entities: DataFrame, out: str,
                              shards: int = S.DEFAULT_SHARDS) -> DataFrame:
     """Write item statements partitioned by range shard, plus the statistics they were cut by."""
     stats = C.item_stats(entities)
-    _write(_stats_frame(spark, stats, shards), f"{out}/shard_stats")
-    st = ST.item_statements(entities, keep_line=True)
-    st = st.withColumn("__index", C.scaled_index_column(F.col("qid"), stats))
-    st = st.withColumn("shard", C.shard_column("__index", stats, shards))
-    # One task per shard range, rows sorted by item inside it: shard files stay contiguous in
-    # id, and min/max statistics let lookups skip row groups by qid.
-    out_df = (st.select(*STATEMENT_COLUMNS, "shard")
-              .repartitionByRange("shard", "qid").sortWithinPartitions("shard", "qid", "property_id"))
-    _write(out_df, f"{out}/item_statements", partition_by="shard")
-    back = spark.read.parquet(f"{out}/item_statements")
-    return back.select(*STATEMENT_COLUMNS, "shard")
+    write_shard_stats(spark, stats, shards, f"{out}/shard_stats")
+    write_sharded(ST.item_statements(entities).select(*STATEMENT_COLUMNS), f"{out}/item_statements", stats, shards)
+    return spark.read.parquet(f"{out}/item_statements").select(*STATEMENT_COLUMNS, "shard")
 
 
 def statement_shard_build(spark: SparkSession, folder: str, out: str | None = None,
@@ -268,8 +282,8 @@ def read_shard_stats(spark: SparkSession, build_out: str) -> tuple[C.ItemStats,
     return C.ItemStats(int(r["items"]), r["min_id"], r["max_id"]), int(r["shards"])
 
 
-def statements_of_items(spark: SparkSession, build_out: str, qids: DataFrame) -> DataFrame:
-    """Rows of a built, shard-partitioned statement table for the asked items only.
+def rows_of_items(spark: SparkSession, build_out: str, name: str, qids: DataFrame) -> DataFrame:
+    """Rows of the built, sharded table ``name`` for the asked items only.
 
     The asked ids are routed to shards by the stored build statistics. The shards asked for
     (at most the shard count, so a proven small set) become a partition filter, so the scan
@@ -281,10 +295,15 @@ def statements_of_items(spark: SparkSession, build_out: str, qids: DataFrame) ->
               .withColumn("shard", C.shard_column("__index", stats, shards))
               .select("shard", "qid"))
     wanted = [r[0] for r in routed.select("shard").distinct().limit(shards + 1).collect()]
-    table = spark.read.parquet(f"{build_out}/item_statements").where(F.col("shard").isin(wanted))
+    table = spark.read.parquet(f"{build_out}/{name}").where(F.col("shard").isin(wanted))
     return table.join(routed, ["shard", "qid"], "left_semi")
 
 
+def statements_of_items(spark: SparkSession, build_out: str, qids: DataFrame) -> DataFrame:
+    """Rows of a built statement table for the asked items only."""
+    return rows_of_items(spark, build_out, "item_statements", qids)
+
+
 def requested_item_statements(spark: SparkSession, folder: str, build_out: str | None = None) -> DataFrame:
     """Serve the item statements of every id request (classes, related, properties) from the
     sharded statement table, reading only the shards that hold the asked items. Builds the

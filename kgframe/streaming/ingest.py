@@ -32,13 +32,32 @@ def _write_batch(out: str):
     return write
 
 
+def table_files(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
+    """The folder and the file pattern under which a stream finds a Parquet table of ``folder``."""
+    table = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
+    files = table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    # A stream reads folders only, so a single file is found in the folder it lies in.
+    return (table.toString(), "*.parquet") if files.getFileStatus(table).isDirectory() else (folder, table.getName())
+
+
+def stream_files(spark: SparkSession, source_dir: str, schema, glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
+    """The Parquet files of a folder as a stream."""
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+            .option("pathGlobFilter", glob).parquet(source_dir))
+
+
+def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
+    """All rows that a stream has written under ``path`` so far, in folders named after its batches."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+
+
 def start_dump_stream(spark: SparkSession, source_dir: str, out: str, checkpoint: str,
                       glob: str = "*.parquet", files_per_batch: int = 1, available_now: bool = True):
     """Start the streaming ingest of the Parquet dump line files in ``source_dir``."""
-    lines = (spark.readStream.schema(DUMP_LINE_SCHEMA)
-             .option("maxFilesPerTrigger", files_per_batch)
-             .option("pathGlobFilter", glob)
-             .parquet(source_dir))
+    lines = stream_files(spark, source_dir, DUMP_LINE_SCHEMA, glob, files_per_batch)
     writer = (lines.writeStream.foreachBatch(_write_batch(out))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -47,7 +66,8 @@ def start_dump_stream(spark: SparkSession, source_dir: str, out: str, checkpoint
 
 def read_ingested(spark: SparkSession, out: str) -> DataFrame:
     """The entity table written by the stream so far."""
-    return spark.read.parquet(f"{out}/entities").drop("batch")
+    no_lines = D.entity_table_view(D.accepted_entities(D.parse_dump(spark.createDataFrame([], DUMP_LINE_SCHEMA))))
+    return read_batches(spark, f"{out}/entities", no_lines.schema)
 
 
 def dump_stream_ingest(spark: SparkSession, folder: str, out: str | None = None,
@@ -55,12 +75,6 @@ def dump_stream_ingest(spark: SparkSession, folder: str, out: str | None = None,
     """Stream the folder's dump line table into the entity table until all lines have
     arrived, and return the entity table."""
     out = out or scratch_path(spark, "stream-ingest")
-    checkpoint = checkpoint or f"{out}/_checkpoint"
-    table = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/dump_lines.parquet")
-    files = table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if files.getFileStatus(table).isDirectory():
-        q = start_dump_stream(spark, table.toString(), out, checkpoint)
-    else:  # a stream reads folders only
-        q = start_dump_stream(spark, folder, out, checkpoint, glob=table.getName())
-    q.awaitTermination()
+    source_dir, glob = table_files(spark, folder, "dump_lines")
+    start_dump_stream(spark, source_dir, out, checkpoint or f"{out}/_checkpoint", glob=glob).awaitTermination()
     return read_ingested(spark, out)
