@@ -11,11 +11,12 @@ too large to broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kgframe import schema as S
 from kgframe.functions.text import digits_only, numeric_id
+from kgframe.operators import statements as ST
 from kgframe.operators.catalog import NAMED_ITEMS_SQL, PROPERTY_INFO_SQL
 from kgframe.operators.dictionaries import ITEM_MAIN_SNAKS_SQL
 from kgframe.sources.sinks import INDEX_TEXT_SQL
@@ -221,6 +222,32 @@ def entity_statements(requests: DataFrame, typed: DataFrame) -> DataFrame:
             .select("request_id", "statement_id", "property_id", "rank", "snaktype", "datatype", "raw_value"))
 
 
+def item_versions(entities: DataFrame) -> DataFrame:
+    """``(id, since, until, line_no)``: which version of an item counts in which time, the start excluded
+    and the end included. Of the versions modified before a moment, the highest revision counts, on a tie
+    the later line; rows without a time never do."""
+    best = F.struct(F.coalesce("lastrevid", F.lit(-(1 << 63))).alias("rev"), "line_no")
+    times = entities.where("type = 'item' and modified is not null").groupBy("id", F.col("modified").alias("since")).agg(F.max(best).alias("best"))
+    in_time = Window.partitionBy("id").orderBy("since")
+    return times.select("id", "since", F.lead("since").over(in_time).alias("until"), F.max("best").over(in_time)["line_no"].alias("line_no"))
+
+
+def request_replay(requests: DataFrame, entities: DataFrame) -> DataFrame:
+    """Every id request with the statements of the item as it stood when asked: ``request_id, line_no,
+    statement_id, property_id, rank, snaktype, raw_value``.
+
+    An item's few versions become spans of time first, so a request meets one of them by an equality
+    join, and an item that many requests ask for has no task of its own."""
+    asked = (requests.where(F.col("kind").isin(*ID_KINDS)).select("request_id", "asked_at", digits_only("subject").alias("qid")).distinct()
+             .where("qid is not null").select("request_id", "asked_at", F.concat(F.lit("Q"), F.col("qid").cast("string")).alias("id")))
+    versions = item_versions(entities).join(asked.select("id").distinct(), "id", "left_semi")
+    seen = (asked.join(versions, "id").where((F.col("asked_at") > F.col("since")) & (F.col("until").isNull() | (F.col("asked_at") <= F.col("until"))))
+            .select("request_id", "line_no"))
+    used = entities.where("type = 'item'").join(versions.select("line_no").distinct(), "line_no", "left_semi")
+    statements = ST.typed_statements(used, "line_no").select("line_no", "statement_id", "property_id", "rank", "snaktype", "raw_value")
+    return seen.join(statements, "line_no").select("request_id", "line_no", "statement_id", "property_id", "rank", "snaktype", "raw_value")
+
+
 # Answer rendering ------------------------------------------------------------------------
 
 def render_answer(datatype_code: Column, members: Column, values: Column, target_name: Column) -> Column:

@@ -199,10 +199,11 @@ def property_statements(property_entities: DataFrame, keep_unknown: bool = False
     )
 
 
-def typed_statements(entities: DataFrame) -> DataFrame:
-    """Fact table of all main snaks of items and properties with typed value columns."""
+def typed_statements(entities: DataFrame, *keep: str) -> DataFrame:
+    """Fact table of all main snaks of items and properties with typed value columns, after the
+    entity columns ``keep``."""
     ents = entities.where(F.col("type").isin("item", "property"))
-    snaks = main_snaks(ents, "id")
+    snaks = main_snaks(ents, "id", *keep)
     vt, m = F.col("value_type"), F.col("members")
 
     def member(name: str) -> Column:
@@ -216,6 +217,7 @@ def typed_statements(entities: DataFrame) -> DataFrame:
     target_id = F.coalesce(member("numeric-id").try_cast("bigint"),
                            F.regexp_extract(member("id"), "([0-9]+)", 1).try_cast("bigint"))
     return snaks.select(
+        *keep,
         F.col("id").alias("entity_id"),
         "statement_id",
         numeric_id("claim_key", "P").cast("int").alias("property_id"),
