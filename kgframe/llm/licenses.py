@@ -76,16 +76,15 @@ NOTICES = {
 }
 
 
-def _triples(text: Column) -> Column:
-    """All three consecutive words of the text; the last two entries are incomplete."""
-    words = F.regexp_extract_all(F.translate(text, UPPER, LOWER), F.lit(WORD), F.lit(0))
-    following = [F.slice(words, start, F.greatest(F.size(words) - start + 1, F.lit(0))) for start in (2, 3)]
-    return F.arrays_zip(words.alias("a"), following[0].alias("b"), following[1].alias("c"))
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.translate(text, UPPER, LOWER), F.lit(WORD), F.lit(0))
 
 
 def _with_triples(rows: DataFrame, keep: Sequence[str], place: str) -> DataFrame:
     """One row for each triple of ``text``: keep, its place, its hash and its words."""
-    exploded = rows.select(*keep, F.posexplode(_triples(F.col("text"))).alias(place, "triple"))
+    following = [F.slice("words", start, F.greatest(F.size("words") - start + 1, F.lit(0))) for start in (2, 3)]
+    triples = F.arrays_zip(F.col("words").alias("a"), following[0].alias("b"), following[1].alias("c"))  # the last two are incomplete
+    exploded = rows.select(*keep, _words(F.col("text")).alias("words")).select(*keep, F.posexplode(triples).alias(place, "triple"))
     words = [F.col("triple")[name].alias(name) for name in ("a", "b", "c")]
     return (exploded.select(*keep, place, *words).where("c is not null")
             .select(*keep, place, F.xxhash64("a", "b", "c").alias("hash"), "a", "b", "c"))
@@ -96,7 +95,7 @@ def notice_table(spark: SparkSession, phrases: Mapping[str, str], notices: Mappi
     known = [(text, label, True) for text, label in phrases.items()] + [(text, label, False) for label, texts in notices.items() for text in texts]
     rows = json.dumps([{"notice": i, "text": text, "label": label, "phrase": phrase} for i, (text, label, phrase) in enumerate(known)])
     listed = spark.range(1).select(F.inline(F.from_json(F.lit(rows), "array<struct<notice:int,text:string,label:string,phrase:boolean>>")))
-    listed = listed.withColumn("triples", F.size(_triples(F.col("text"))) - 2)
+    listed = listed.withColumn("triples", F.size(_words(F.col("text"))) - 2)
     return _with_triples(listed, ["notice", "label", "phrase", "triples"], "notice_at")
 
 
