@@ -61,9 +61,13 @@ class TokenRule:
 
 
 class TokenRules:
-    """Mined rules behind an inverted index from token to the rules that need it."""
+    """Mined rules behind an inverted index from token to the rules that need it.
 
-    def __init__(self, rules: Sequence[TokenRule]):
+    stands_for: the token in whose place a rule names another one that the labelled URLs always have with it.
+    """
+
+    def __init__(self, rules: Sequence[TokenRule], stands_for: dict[str, str] | None = None):
+        self.stands_for = stands_for or {}
         self.rules = sorted(rules, key=lambda r: (-r.confidence, -r.support, r.verdict, sorted(r.tokens)))
         self.index: dict[str, list[int]] = defaultdict(list)
         for i, rule in enumerate(self.rules):
@@ -73,18 +77,32 @@ class TokenRules:
     def judge(self, tokens: Sequence[str]) -> str:
         """Verdict of the most confident rule whose tokens are all there; allow without one."""
         seen: dict[int, int] = defaultdict(int)
-        for token in tokens:
+        for token in {self.stands_for.get(token, token) for token in tokens}:
             for i in self.index.get(token, ()):
                 seen[i] += 1
         full = [i for i, n in seen.items() if n == len(self.rules[i].tokens)]
         return self.rules[min(full)].verdict if full else ALLOW
 
 
+def _always_together(urls: DataFrame, support: float) -> dict[str, str]:
+    """The tokens that stand in exactly the same URLs as another one, with the smallest of these.
+
+    urls: column ``items``, one row a URL. Tokens of the same URLs agree in the number and in two sums of
+    these URLs' hashes. Tokens below the support are left out, which bounds the result.
+    """
+    url = [F.xxhash64(F.lit(seed), "items").cast("decimal(20,0)").alias(f"hash{seed}") for seed in (1, 2)]
+    tokens = urls.select(*url, F.explode("items").alias("token")).where(~F.col("token").startswith(_VERDICT))
+    alike = tokens.groupBy("token").agg(F.count("*").alias("n"), F.sum("hash1").alias("sum1"), F.sum("hash2").alias("sum2")).where(F.col("n") >= support * urls.count())
+    groups = alike.groupBy("n", "sum1", "sum2").agg(F.sort_array(F.collect_list("token")).alias("tokens")).where(F.size("tokens") > 1)
+    return {token: row["tokens"][0] for row in groups.select("tokens").collect() for token in row["tokens"]}
+
+
 def mine_rules(urls: DataFrame, labels: UrlList, support: float = 0.002, confidence: float = 0.8) -> TokenRules:
     """Mine token combinations that go with a verdict from the URLs that the list covers.
 
     urls: column ``url``. support: least share of the labelled URLs that a rule has to fit.
-    FP-growth first drops the tokens below it, which can be in no rule, and combines all others,
+    Tokens that always stand together count as one, as any of them makes the same rules. FP-growth
+    then drops the tokens below the support, which can be in no rule, and combines all others,
     however deep in the URL they stand. A rule is left out if one with fewer tokens is as sure of
     the same verdict.
     """
@@ -97,6 +115,14 @@ def mine_rules(urls: DataFrame, labels: UrlList, support: float = 0.002, confide
             yield pa.RecordBatch.from_arrays([pa.array(baskets, pa.list_(pa.string()))], ["items"])
 
     baskets = urls.select("url").mapInArrow(label, "items array<string>")
+    together = _always_together(baskets, support)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            items = [list(dict.fromkeys(together.get(item, item) for item in basket)) for basket in batch["items"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(items, pa.list_(pa.string()))], ["items"])
+
+    baskets = baskets.mapInArrow(merge, "items array<string>")
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets)
     found = model.associationRules.where(F.col("consequent")[0].startswith(_VERDICT) & (F.col("lift") >= 1)).collect()
     rules: dict[tuple[frozenset[str], str], TokenRule] = {}
@@ -104,7 +130,7 @@ def mine_rules(urls: DataFrame, labels: UrlList, support: float = 0.002, confide
         rule = TokenRule(frozenset(row["antecedent"]), row["consequent"][0].removeprefix(_VERDICT), row["confidence"], row["support"])
         if not any(r.verdict == rule.verdict and r.confidence >= rule.confidence and r.tokens < rule.tokens for r in rules.values()):
             rules[rule.tokens, rule.verdict] = rule
-    return TokenRules(list(rules.values()))
+    return TokenRules(list(rules.values()), together)
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 import sys
 from collections import Counter, defaultdict
 from fractions import Fraction
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -90,6 +91,43 @@ def test_url_rules_reach_deep_segments(spark):
     assert rules.judge(urls.url_tokens("x.org", "/ads/1")) == urls.BLOCK
 
 
+def mined_by_hand(baskets, support, confidence) -> list[tuple]:
+    """Every combination of tokens with its confidence and support, straight from the definition."""
+    found = []
+    tokens_ = sorted({t for tokens, _ in baskets for t in tokens})
+    for size in range(1, len(tokens_) + 1):
+        for some in map(set, combinations(tokens_, size)):
+            fits = [verdict for tokens, verdict in baskets if some <= tokens]
+            for verdict in set(fits):
+                share = fits.count(verdict) / len(fits)
+                if fits.count(verdict) >= support * len(baskets) and share >= confidence and share >= sum(v == verdict for _, v in baskets) / len(baskets):
+                    found.append((-share, -fits.count(verdict), verdict, some))
+    return found
+
+
+def test_mined_rules_give_the_verdicts_of_their_definition(spark):
+    rng = random.Random(4)
+    listed = urls.UrlList({"bad.net/": urls.BLOCK, "good.net/": urls.ALLOW})
+    data = [f"http://{rng.choice(['bad', 'good', 'good'])}.net/{'/'.join(rng.choice([['a', 'b'], ['a', 'b', 'c'], ['d'], ['c', 'd'], ['e']]))}" for _ in range(60)]
+    baskets = [(set(urls.url_tokens(*urls.split_url(u))), listed.match(*urls.split_url(u))[1]) for u in data]
+    rules = urls.mine_rules(spark.createDataFrame([(u,) for u in data], "url string"), listed, support=0.05, confidence=0.6)
+    every = mined_by_hand(baskets, 0.05, 0.6)
+    for size in range(1, 6):
+        for path in combinations("abcde", size):
+            tokens_ = set(urls.url_tokens("", "/".join(path)))
+            best = min((r[:3] for r in every if r[3] <= tokens_), default=(0, 0, urls.ALLOW))
+            assert rules.judge(sorted(tokens_)) == best[2]
+
+
+def test_segments_that_all_urls_share_cost_little(spark):
+    deep = "/".join(f"s{i}" for i in range(30))
+    data = [(f"http://{'bad' if i % 2 else 'good'}.net/{deep}/{'ads' if i % 2 else 'en'}/{i}",) for i in range(40)]
+    labels = urls.UrlList({"bad.net/": urls.BLOCK, "good.net/": urls.ALLOW})
+    rules = urls.mine_rules(spark.createDataFrame(data, "url string"), labels, support=0.1)
+    assert len(rules.rules) < 50
+    assert rules.judge(urls.url_tokens("x.org", "/ads/1")) == urls.BLOCK and rules.judge(urls.url_tokens("x.org", "/en/1")) == urls.ALLOW
+
+
 def test_shards_take_their_blocks_of_each_stream(spark):
     docs = corpus.table(spark)
     found = mixing.mix_sources(docs, block_words=4, shards=3)
@@ -137,6 +175,15 @@ def test_rows_without_an_id_are_removed_too(spark, tmp_path):
     assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(None, copied), (7, copied), (None, clean)])
 
 
+def test_rows_with_shared_and_missing_ids_stay_apart(spark):
+    rng = random.Random(13)
+    texts = [(1, corpus.words(rng, 80)), (1, corpus.words(rng, 80)), (2, corpus.words(rng, 80))] + [(None, corpus.words(rng, 10)) for _ in range(20)]
+    docs = corpus.table(spark, [(i, text, "en", "s", "k", 1, 1) for i, text in texts])
+    assert corpus_pipeline.keep_one_of_near_copies(spark, docs, "").count() == len(texts)
+    copies = Counter(r.text for r in corpus_pipeline.mix(spark, docs.where("doc_id is null"), "").collect())
+    assert 25 <= sum(copies.values()) <= 35  # half as much again as there is
+
+
 def test_empty_tables(spark):
     docs, nothing = corpus.table(spark, []), spark.createDataFrame([], "item_id long, text string, page_id long, url string")
     model = language.learn_languages(docs)
