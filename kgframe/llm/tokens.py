@@ -4,7 +4,7 @@ A huge text is encoded in overlapping chunks. Two neighbouring chunks are splice
 start a new piece of text (a word, in most vocabularies) at the same character. Pieces are
 found from left to right and encoded one by one, so from a common start on both chunks agree
 with the encoding of the whole text. If an overlap has no such place, it is widened, up to the
-whole chunk, which then grows.
+whole chunk, which then doubles.
 """
 
 from __future__ import annotations
@@ -40,22 +40,26 @@ def count_in_chunks(tokenizer, text: str, chunk: int = CHUNK, overlap: int = OVE
     end = chunk
     left = tokenizer.encode(text[:end], add_special_tokens=False)
     while end < len(text):
-        wide = overlap
+        wide, next_end = overlap, end + chunk
+        ends, in_left = _piece_starts(left, begin)
         while True:
             next_begin = max(begin, end - wide)
-            right = tokenizer.encode(text[next_begin:end + chunk], add_special_tokens=False)
-            if next_begin == begin:  # no splice: the same chunk, only longer
+            if next_begin == begin:  # no splice: the same chunk again, twice as long
+                next_end = end + max(chunk, end - begin)
+                right = tokenizer.encode(text[begin:next_end], add_special_tokens=False)
                 at, next_counted = counted, counted
                 break
-            (ends, in_left), (starts, in_right) = _piece_starts(left, begin), _piece_starts(right, next_begin)
             safe = (ends >= next_begin + margin) & (ends < end - margin) & (in_left >= counted)
-            _, i, j = np.intersect1d(ends[safe], starts, return_indices=True)
-            if len(i):
-                at, next_counted = int(in_left[safe][i[-1]]), int(in_right[j[-1]])
-                break
+            if safe.any():  # else the next chunk has nothing to meet there
+                right = tokenizer.encode(text[next_begin:next_end], add_special_tokens=False)
+                starts, in_right = _piece_starts(right, next_begin)
+                _, i, j = np.intersect1d(ends[safe], starts, return_indices=True)
+                if len(i):
+                    at, next_counted = int(in_left[safe][i[-1]]), int(in_right[j[-1]])
+                    break
             wide *= 2
         total += at - counted
-        left, begin, counted, end = right, next_begin, next_counted, end + chunk
+        left, begin, counted, end = right, next_begin, next_counted, next_end
     return total + len(left) - counted
 
 
