@@ -25,6 +25,9 @@ BLOCK = 1 << 18
 #: Documents that are looked through for very common anchors, and the share that has such one.
 SAMPLE, COMMON = 5_000, 0.005
 
+#: Bits of a place in a text. The bits above hold a part of the text's hash, as texts may share an id.
+PLACE_BITS = 33
+
 _BASE = 0x9E3779B97F4A7C15 | 1
 _SEEDS = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("first", pa.int64()), ("count", pa.int64()), ("windows", pa.binary())])
 _REPEATS = pa.schema([("doc_id", pa.int64()), ("first", pa.int64()), ("count", pa.int64())])
@@ -97,7 +100,9 @@ def _seeds(batch: pa.RecordBatch, windows: _Windows, common: np.ndarray) -> Iter
     """
     shared: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
     for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+        tag = xxhash.xxh64_intdigest(text or b"", 42) >> PLACE_BITS + 1 << PLACE_BITS
         for at, anchors, hashes in windows.blocks(text) if doc is not None else ():
+            at += tag
             hot = np.isin(anchors, common) if len(common) else np.zeros(len(anchors), dtype=bool)
             if hot.any():
                 shared.append((hashes[hot], np.full(np.count_nonzero(hot), doc), np.flatnonzero(hot) + at))
@@ -139,11 +144,11 @@ def _extend(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
 
 
 def find_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
-    """``(doc_id, first, count)``: runs of windows that also start in a smaller document.
+    """``(doc_id, tag, first, count)``: runs of windows that also start in a smaller document.
 
     A window is ``length`` consecutive words, split at ASCII white space; ``first`` is its first
     word's place. A run may be split over several rows. Rows without a text or a ``doc_id`` have no
-    windows; rows that share a ``doc_id`` count as one document.
+    windows. Texts that share a ``doc_id`` count as one document, and ``tag`` tells them apart.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
@@ -168,7 +173,8 @@ def find_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             yield _extend(held)
 
     seeds = rows.mapInArrow(seed, from_arrow_schema(_SEEDS))
-    return seeds.repartition("key").sortWithinPartitions("key").mapInArrow(extend, from_arrow_schema(_REPEATS))
+    runs = seeds.repartition("key").sortWithinPartitions("key").mapInArrow(extend, from_arrow_schema(_REPEATS))
+    return runs.select("doc_id", F.shiftright("first", PLACE_BITS).alias("tag"), F.col("first").bitwiseAND((1 << PLACE_BITS) - 1).alias("first"), "count")
 
 
 def _together(batches: Iterator[pa.RecordBatch], rows: int = 20_000) -> Iterator[pa.RecordBatch]:
@@ -205,8 +211,9 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     Every word in a window that also starts in a document with a smaller ``doc_id`` goes. Matches
     are judged on the input, not on what is left. The words that stay are joined by one space.
     """
-    runs = find_repeats(docs, length).groupBy("doc_id").agg(F.collect_list("first").alias("first"), F.collect_list("count").alias("count"))
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text")).join(runs, "doc_id", "left")
+    runs = find_repeats(docs, length).groupBy("doc_id", "tag").agg(F.collect_list("first").alias("first"), F.collect_list("count").alias("count"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+    rows = rows.withColumn("tag", F.shiftrightunsigned(F.xxhash64("text"), PLACE_BITS + 1)).join(runs, ["doc_id", "tag"], "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
