@@ -36,13 +36,17 @@ def boilerplate_lines(docs: DataFrame, least_sites: int, site: str = "source") -
 def remove_boilerplate(docs: DataFrame, least_sites: int = 10, site: str = "source") -> DataFrame:
     """``(doc_id, n_lines, n_removed, kept)`` for every row; ``kept`` is the text without boilerplate.
 
-    Blank lines stay. A null text stays null and has no lines. Rows that share a ``doc_id`` are
-    taken for the same text, and rows without one stay as they are.
+    Blank lines stay. A null text stays null and has no lines. Ids may be missing or shared by different texts.
     """
     common = stored(boilerplate_lines(docs, least_sites, site), "boilerplate")
-    places = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "text")).select("doc_id", "at", _line_hash(F.col("text")).alias("line"))
-    removed = places.join(common, "line", "left_semi").groupBy("doc_id").agg(F.collect_set("at").alias("removed"))
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    places = rows.select("doc_id", "text_hash", F.explode(F.split("text", "\n")).alias("line")).select("doc_id", "text_hash", _line_hash(F.col("line")).alias("line"))
+    removed = (places.join(common, "line", "left_semi").groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))
+               .agg(F.collect_set("line").alias("removed")))
     lines = F.split("text", "\n")
-    kept = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("removed", i)), "\n"))
-    return (docs.select("doc_id", "text").join(removed, "doc_id", "left")
-            .select("doc_id", F.coalesce(F.size(lines), F.lit(0)).cast("long").alias("n_lines"), F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_removed"), kept.alias("kept")))
+    stays = F.filter(lines, lambda line: ~F.coalesce(F.array_contains("removed", _line_hash(line)), F.lit(False)))
+    left = F.when(F.col("removed").isNull(), lines).otherwise(stays)
+    return (rows.join(removed, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")), "left")
+            .select("doc_id", "text", F.coalesce(F.size(lines), F.lit(0)).cast("long").alias("n_lines"), "removed", left.alias("left"))
+            .select("doc_id", "n_lines", F.when(F.col("removed").isNull(), 0).otherwise(F.col("n_lines") - F.size("left")).cast("long").alias("n_removed"),
+                    F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join("left", "\n")).alias("kept")))
