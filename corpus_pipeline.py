@@ -34,7 +34,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies, and one row of each id.
+    """Keep the document with the smallest id of each group of near copies.
 
     Of a group in which no document has an id, one stays too.
     """
@@ -42,8 +42,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
     groups = near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text"), shingle_words=4, max_distance=4)
     members = rows.select("__row", "doc_id").join(groups.select(F.col("doc_id").alias("__row"), "component_id"), "__row")
     first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "__row")).alias("first")).select("first.*")
-    kept = first.groupBy("doc_id", F.when(F.col("nameless"), F.col("__row")).alias("own")).agg(F.min("__row").alias("__row"))
-    return rows.join(kept.select("__row"), "__row", "left_semi").select(docs.columns)
+    return rows.join(first.select("__row"), "__row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -58,10 +57,12 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or drop whole documents so that the sources come near their share of the mix.
 
     A document that the mix takes in full once or twice has one or two rows; where it takes a part,
-    the nearest whole number counts. Documents without words are not taken.
+    the nearest whole number counts. Documents without words are not taken. Rows without an id are
+    taken one by one.
     """
-    taken = mix_sources(docs).where("taken > 0").groupBy(F.col("doc_id").alias("__id")).agg(F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("__copies"))
-    return (docs.join(taken.where("__copies > 0"), F.col("doc_id").eqNullSafe(F.col("__id")))
+    rows = _numbered(docs).withColumn("__id", F.coalesce(F.col("doc_id").cast("long"), -1 - F.col("__row")))
+    taken = mix_sources(rows.withColumn("doc_id", F.col("__id"))).where("taken > 0").groupBy(F.col("doc_id").alias("__id")).agg(F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("__copies"))
+    return (rows.join(taken.where("__copies > 0"), "__id")
             .withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies"))).select(docs.columns))
 
 
