@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kgframe.operators import catalog as C
-from kgframe.session import scratch_path
+from kgframe.session import scratch_path, stored
 from kgframe.sources import exports as X
 from kgframe.sources import jdbc
 from kgframe.sources import sinks
@@ -104,13 +104,25 @@ def property_profile(spark: SparkSession, folder: str) -> DataFrame:
     return X.property_profile(Inputs(spark, folder).text_exports)
 
 
+def rebuilt_records(text_exports: DataFrame) -> DataFrame:
+    """The records of all CSV folders, rebuilt once and stored for every loader."""
+    return stored(X.folder_records(text_exports, *X.CSV_FOLDERS), "csv-records")
+
+
+def load_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record of the exported folders that the loaders set aside, for review."""
+    text_exports = Inputs(spark, folder).text_exports
+    return X.load_rejects(text_exports, rebuilt_records(text_exports))
+
+
 def load_serving_tables(spark: SparkSession, text_exports: DataFrame, out: str) -> DataFrame:
     """Load every exported folder into typed tables under ``out`` with their rejects beside
     them; return one summary row per table: table, rows, rejected, dropped."""
-    item_info, item_info_bad = X.item_info_load(text_exports)
-    bitmaps, bitmaps_bad = X.bitmap_load(text_exports)
-    aliases, aliases_bad = X.alias_load(text_exports)
-    stmts, stmts_bad, dropped = X.statement_load(text_exports)
+    records = rebuilt_records(text_exports)
+    item_info, item_info_bad = X.item_info_load(records)
+    bitmaps, bitmaps_bad = X.bitmap_load(records)
+    aliases, aliases_bad = X.alias_load(records)
+    stmts, stmts_bad, dropped = X.statement_load(records)
     texts, texts_bad = X.delimited_scan(text_exports)
     tables = {
         "item_info": (item_info, item_info_bad, None),

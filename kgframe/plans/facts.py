@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kgframe.functions.text import trim_control
 from kgframe.operators import catalog as C
 from kgframe.operators import facts, links
 from kgframe.operators import statements as ST
@@ -27,6 +28,20 @@ def missing_entities(spark: SparkSession, folder: str) -> DataFrame:
     return facts.missing_entities(Inputs(spark, folder).entities())
 
 
+def shared_identifiers(spark: SparkSession, folder: str) -> DataFrame:
+    """External identifiers that several items claim, the usual sign of duplicate items."""
+    return facts.shared_identifiers(Inputs(spark, folder).entities())
+
+
+def property_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """How the names, descriptions and aliases of properties differ between the dump and the later
+    property table. A property of which the later table has broken rows only is left out."""
+    inp = Inputs(spark, folder)
+    rows = inp.parsed_property_items().groupBy(trim_control("pid").alias("id")).agg(F.bool_or("accepted").alias("accepted"))
+    is_property = F.col("type") == "property"
+    return facts.term_changes(inp.entities().where(is_property), inp.property_entities().where(is_property), rows.where("not accepted"))
+
+
 def request_entity_linking(spark: SparkSession, folder: str) -> DataFrame:
     """The item that every asked name most likely means."""
     inp = Inputs(spark, folder)
