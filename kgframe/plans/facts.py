@@ -11,6 +11,7 @@ from kgframe.operators import facts, links
 from kgframe.operators import statements as ST
 from kgframe.plans.builds import STATEMENT_COLUMNS
 from kgframe.session import scratch_path
+from kgframe.sources import triples
 from kgframe.sources.inputs import Inputs
 
 REVISION_COLUMNS = ["id", "lastrevid", "line_no"]
@@ -23,6 +24,14 @@ def best_statements(spark: SparkSession, folder: str, out: str | None = None) ->
     return spark.read.parquet(out)
 
 
+def triples_export(spark: SparkSession, folder: str, out: str | None = None, base: str = "https://kb.example.net/entity/") -> DataFrame:
+    """Write all valid facts and labels as N-Triples files under ``out``, for graph databases to load,
+    and return the triples read back."""
+    out = out or scratch_path(spark, "triples")
+    triples.write_triples(facts.entity_triples(Inputs(spark, folder).entities(), base), out)
+    return triples.read_triples(spark, out)
+
+
 def missing_entities(spark: SparkSession, folder: str) -> DataFrame:
     """Items and properties that statements mention but the dump lacks."""
     return facts.missing_entities(Inputs(spark, folder).entities())
