@@ -22,8 +22,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 ANCHOR_WORDS = 10
 #: Windows of a document handled at once, so that memory does not follow the length of a text.
 BLOCK = 1 << 18
-#: Documents that are looked through for very common anchors, and the share that has such one.
-SAMPLE, COMMON = 5_000, 0.005
+#: Very common anchors are looked for in so many documents or this share of them, whichever is more, and
+#: have to be in so many of those. In large tables, an anchor of 25,000 documents is expected to be common.
+SAMPLE, LEAST_SHARE, COMMON = 5_000, 0.001, 25
 
 #: Bits of a place in a text. The bits above hold a part of the text's hash, as texts may share an id.
 PLACE_BITS = 33
@@ -152,7 +153,7 @@ def find_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    common = spark.sparkContext.broadcast(_common_anchors(rows, length))  # at most 1 / COMMON for each anchor of a text
+    common = spark.sparkContext.broadcast(_common_anchors(rows, length))  # one for thousands of anchors in texts, at most
 
     def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = _Windows(length)
@@ -191,17 +192,18 @@ def _together(batches: Iterator[pa.RecordBatch], rows: int = 20_000) -> Iterator
 
 
 def _common_anchors(rows: DataFrame, length: int) -> np.ndarray:
-    """Anchors that many documents of a sample share. They only decide how work is dealt out."""
+    """Anchors that many documents of a sample share. They only decide how work is dealt out: the documents
+    that meet at any other anchor don't become more as the table grows."""
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = _Windows(length)
         for batch in batches:
             found = [np.unique(a) for text in batch["text"].to_pylist() for _, a, _ in windows.blocks(text)]
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, dtype=np.uint64), *found]).view(np.int64))], ["anchor"])
 
-    share = min(1.0, SAMPLE / max(1, rows.count()))
+    share = min(1.0, max(LEAST_SHARE, SAMPLE / max(1, rows.count())))
     draw = F.pmod(F.xxhash64(F.lit("anchors"), "doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     counts = rows.where(draw < share).mapInArrow(anchors, "anchor long").groupBy("anchor").count()
-    common = counts.where(F.col("count") >= max(10, int(COMMON * SAMPLE))).select("anchor").collect()
+    common = counts.where(F.col("count") >= COMMON).select("anchor").collect()
     return np.sort(np.array([r[0] for r in common], dtype=np.int64).view(np.uint64))
 
 
