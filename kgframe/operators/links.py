@@ -55,7 +55,8 @@ def property_suggestions(entities: DataFrame, most: int = 10) -> DataFrame:
     uses = of_item.select("class", F.explode("owned").alias("property_id")).groupBy("class", "property_id").agg(F.count(F.lit(1)).alias("uses"))
     share = F.struct((-F.col("uses") / F.col("members")).alias("minus_share"), "property_id")
     ranked = uses.join(sizes, "class").groupBy("class").agg(F.sort_array(F.collect_list(share)).alias("ranked"))
-    lacking = of_item.join(ranked, "class").select("qid", F.explode(F.slice(F.filter("ranked", lambda r: ~F.array_contains("owned", r["property_id"])), 1, most)).alias("r"))
+    enough = F.slice("ranked", 1, F.size("owned") + most)  # holds the first ones that the item lacks, however many it has
+    lacking = of_item.join(ranked, "class").select("qid", F.explode(F.slice(F.filter(enough, lambda r: ~F.array_contains("owned", r["property_id"])), 1, most)).alias("r"))
     scores = lacking.groupBy("qid", "r.property_id").agg((-F.min("r.minus_share")).alias("score"))
     pos = F.row_number().over(Window.partitionBy("qid").orderBy(F.col("score").desc(), "property_id"))
     return scores.select("qid", pos.alias("pos"), "property_id", "score").where(F.col("pos") <= most)

@@ -31,8 +31,9 @@ def _sample(entities: DataFrame, scanned: DataFrame, n: int, descending: bool) -
     top = entities.select("line_no", "id").orderBy(order).limit(n)
     # The sample holds at most n rows: numbering it in one ordered window is bounded by n.
     numbered = top.select("line_no", "id", (F.row_number().over(Window.orderBy(order)) - 1).cast("int").alias("pos"))
-    keys = numbered.select("line_no")
-    texts = scanned.join(keys, "line_no", "left_semi")
+    # Only the part of the dump between the first and the last line of the sample is read again.
+    ends = top.agg(F.min("line_no").alias("first"), F.max("line_no").alias("last")).first()
+    texts = scanned.where(F.col("line_no").between(ends["first"], ends["last"]))
     return numbered.join(texts, "line_no").select("pos", "line_no", "id", "json")
 
 
