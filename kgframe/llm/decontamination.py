@@ -9,16 +9,20 @@ from __future__ import annotations
 
 import hashlib
 from collections import defaultdict
-from collections.abc import Iterator
-from itertools import repeat
+from collections.abc import Iterable, Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from kgframe.llm.store import stored
+from kgframe.session import scratch_path
+
 #: Bytes of UTF-8 that belong to words: 0-9, a-z and all outside ASCII; A-Z become a-z, the rest space.
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
 #: Words of the test items that are searched in one pass.
@@ -108,16 +112,7 @@ def _search(batch: pa.RecordBatch, tests: TestSuffixes) -> dict[str, list]:
             "items": [sorted(items.get(d, ())) for d in range(len(docs))], "longest": [n for n, _ in longest], "longest_at": [p for _, p in longest]}
 
 
-def _merged(found: dict[str, list], batch: pa.RecordBatch) -> dict[str, list]:
-    """The matches with one block of items together with those of the blocks before."""
-    old = {name: batch[name].to_pylist() for name in found}
-    better = [b > a for a, b in zip(old["longest"], found["longest"])]
-    return {"n_words": found["n_words"], "hits": [bytes(x | y for x, y in zip(a, b)) for a, b in zip(old["hits"], found["hits"])],
-            "items": [sorted({*a, *b}) for a, b in zip(old["items"], found["items"])],
-            **{name: [new if up else was for was, new, up in zip(old[name], found[name], better)] for name in ("longest", "longest_at")}}
-
-
-_FOUND = [("doc_id", pa.int64()), ("text", pa.binary()), ("n_words", pa.int64()), ("hits", pa.binary()), ("items", pa.list_(pa.string())),
+_FOUND = [("row", pa.int64()), ("doc_id", pa.int64()), ("n_words", pa.int64()), ("hits", pa.binary()), ("items", pa.list_(pa.string())),
           ("longest", pa.int64()), ("longest_at", pa.int64())]
 _SUMMARY = [("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_hit", pa.int64()), ("n_items", pa.int64()), ("items_sha256", pa.string()),
             ("contaminated", pa.bool_()), ("longest", pa.int64()), ("longest_at", pa.int64())]
@@ -144,33 +139,56 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[str | None, bytes | Non
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, one_in: int = 20) -> DataFrame:
     """Match every document with every test item; one row per row of ``docs``.
 
-    benchmark: ``item_id`` and ``text``; it is read in blocks of bounded size, each searched in a
-    step of its own over the same rows. A word is hit if it lies in a window of an item; an item
-    of fewer words is one window. Returns ``doc_id``, ``n_words``, ``n_hit``, ``n_items`` (distinct
-    ids of the items found), ``items_sha256`` (of the sorted ids, comma-joined), ``contaminated`` (hit
-    words are at least one in ``one_in``), and the longest verbatim match: ``longest`` words from word
-    ``longest_at``. Null texts have no words; items without an id count as hits but are not named.
+    benchmark: ``item_id`` and ``text``; it is read in blocks of bounded size, and only one of them
+    is held at a time. A word is hit if it lies in a window of an item; an item of fewer words is one
+    window. Returns ``doc_id``, ``n_words``, ``n_hit``, ``n_items`` (distinct ids of the items found),
+    ``items_sha256`` (of the sorted ids, comma-joined), ``contaminated`` (hit words are at least one in
+    ``one_in``), and the longest verbatim match: ``longest`` words from word ``longest_at``. Null texts
+    have no words; items without an id count as hits but are not named.
     """
     context = docs.sparkSession.sparkContext
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+    blocks = _blocks(benchmark)
+    first, second = next(blocks), next(blocks, None)
+    if second is not None:
+        return _search_in_blocks(rows, chain([first, second], blocks), window, one_in)
+    tests = context.broadcast(TestSuffixes(first, window))  # bounded by BLOCK_WORDS
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], **_summary(_search(batch, tests.value), one_in)}, pa.schema(_SUMMARY))
+
+    return rows.mapInArrow(run, from_arrow_schema(pa.schema(_SUMMARY)))
 
-    def step(tests: Broadcast, last: bool):
+
+def _search_in_blocks(rows: DataFrame, blocks: Iterable[list[tuple[str | None, bytes | None]]], window: int, one_in: int) -> DataFrame:
+    """Search for one block of test items after the other; the matches of each are stored before the next."""
+    spark = rows.sparkSession
+    rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "numbered-texts")
+    path = scratch_path(spark, "benchmark-matches")
+
+    def matches(tests: Broadcast, every_row: bool):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                result = _search(batch, tests.value)
-                if "hits" in batch.schema.names:
-                    result = _merged(result, batch)
-                if last:
-                    yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], **_summary(result, one_in)}, pa.schema(_SUMMARY))
-                else:
-                    yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "text": batch["text"], **result}, pa.schema(_FOUND))
+                found = pa.RecordBatch.from_pydict({"row": batch["row"], "doc_id": batch["doc_id"], **_search(batch, tests.value)}, pa.schema(_FOUND))
+                yield found if every_row else found.filter(pc.greater(found["longest"], 0))
         return run
 
-    blocks = _blocks(benchmark)
-    block = next(blocks)
-    while block is not None:
-        following = next(blocks, None)
-        tests = context.broadcast(TestSuffixes(block, window))
-        rows = rows.mapInArrow(step(tests, following is None), from_arrow_schema(pa.schema(_SUMMARY if following is None else _FOUND)))
-        block = following
-    return rows
+    for number, block in enumerate(blocks):
+        tests = spark.sparkContext.broadcast(TestSuffixes(block, window))
+        # The first block's matches list every row, so that rows without any match are there too.
+        rows.mapInArrow(matches(tests, number == 0), from_arrow_schema(pa.schema(_FOUND))).write.mode("append").parquet(path)
+        tests.destroy()
+
+    longest = F.max(F.struct("longest", (-F.col("longest_at")).alias("nearest")))
+    found = (spark.read.schema(from_arrow_schema(pa.schema(_FOUND))).parquet(path).groupBy("row", "doc_id", "n_words")
+             .agg(F.collect_list("hits").alias("hits"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"), longest.alias("most"))
+             .select("doc_id", "n_words", "hits", "items", "most.longest", (-F.col("most.nearest")).alias("longest_at")))
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            merged = {name: batch[name].to_pylist() for name in ("n_words", "hits", "items", "longest", "longest_at")}
+            merged["hits"] = [np.bitwise_or.reduce([np.frombuffer(bits, dtype=np.uint8) for bits in parts]).tobytes() for parts in merged["hits"]]
+            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], **_summary(merged, one_in)}, pa.schema(_SUMMARY))
+
+    return found.mapInArrow(summarise, from_arrow_schema(pa.schema(_SUMMARY)))
