@@ -3,8 +3,8 @@
 Seed and extend: of every ``length`` consecutive words, the k-gram with the smallest hash is an
 anchor, so two documents that share such a sequence share its anchor too. Documents meet on
 their anchors, and from each anchor the match is extended to both sides, window by window, as
-far as the anchor reaches; neighbouring anchors carry it on. Windows that match an earlier
-document join into maximal repeats.
+far as the anchor reaches; neighbouring anchors carry it on. Consecutive windows that match an earlier
+document form a maximal repeat.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -207,15 +207,29 @@ def _common_anchors(rows: DataFrame, length: int) -> np.ndarray:
     return np.sort(np.array([r[0] for r in common], dtype=np.int64).view(np.uint64))
 
 
+def maximal_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
+    """``(doc_id, tag, first_word, n_words)``: the passages that a smaller document has too.
+
+    Each is as long as it can be: the window that starts one word before it and the one that ends one
+    word after it are in no smaller document. Two passages may overlap if different documents have them.
+    """
+    order = Window.partitionBy("doc_id", "tag").orderBy("first")
+    end = F.col("first") + F.col("count")
+    apart = F.coalesce(F.col("first") > F.max(end).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
+    runs = find_repeats(docs, length).withColumn("apart", apart.cast("int")).withColumn("passage", F.sum("apart").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return (runs.groupBy("doc_id", "tag", "passage").agg(F.min("first").alias("first_word"), (F.max(end) - F.min("first") + length - 1).alias("n_words"))
+            .drop("passage"))
+
+
 def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """``(doc_id, n_words, n_removed, kept)`` for every row; ``kept`` is the text that stays.
 
     Every word in a window that also starts in a document with a smaller ``doc_id`` goes. Matches
     are judged on the input, not on what is left. The words that stay are joined by one space.
     """
-    runs = find_repeats(docs, length).groupBy("doc_id", "tag").agg(F.collect_list("first").alias("first"), F.collect_list("count").alias("count"))
+    passages = maximal_repeats(docs, length).groupBy("doc_id", "tag").agg(F.collect_list("first_word").alias("first"), F.collect_list("n_words").alias("count"))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    rows = rows.withColumn("tag", F.shiftrightunsigned(F.xxhash64("text"), PLACE_BITS + 1)).join(runs, ["doc_id", "tag"], "left")
+    rows = rows.withColumn("tag", F.shiftrightunsigned(F.xxhash64("text"), PLACE_BITS + 1)).join(passages, ["doc_id", "tag"], "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -226,7 +240,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
                 if first:
                     edges = np.zeros(len(words) + 1, dtype=np.int64)
                     np.add.at(edges, np.array(first), 1)
-                    np.add.at(edges, np.array(first) + np.array(count) + length - 1, -1)
+                    np.add.at(edges, np.array(first) + np.array(count), -1)
                     words = [words[i] for i in np.flatnonzero(np.cumsum(edges[:-1]) == 0)]
                 removed.append(sizes[-1] - len(words))
                 kept.append(b" ".join(words))

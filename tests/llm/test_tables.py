@@ -3,6 +3,7 @@
 import os
 import random
 import sys
+import zlib
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
@@ -34,6 +35,21 @@ def test_block_quotas_follow_the_highest_quotients(spark):
         assert upto == highest_quotients(targets, round(400 * (shard + 1) / 4))
 
 
+def filled(sizes: Counter, weights: dict) -> dict:
+    """Share out one and a half times all sizes by weight; what is over twice a source's size goes round again."""
+    given, left, open_ = dict.fromkeys(sizes, Fraction(0)), Fraction(3, 2) * sizes.total(), set(sizes)
+    while left and open_:
+        part = {s: left * weights[s] / sum(weights[o] for o in open_) for s in open_}
+        left = Fraction(0)
+        for s, more in part.items():
+            given[s] += more
+            if given[s] >= 2 * sizes[s]:
+                left += given[s] - 2 * sizes[s]
+                given[s] = Fraction(2 * sizes[s])
+                open_.discard(s)
+    return {s: float(n) for s, n in given.items()}
+
+
 def test_mix_reaches_its_targets(spark, monkeypatch):
     monkeypatch.setattr(totals, "BUCKET_ROWS", 7)
     docs = corpus.table(spark)
@@ -46,6 +62,7 @@ def test_mix_reaches_its_targets(spark, monkeypatch):
         taken[source[row.doc_id]] += row.taken
         targets[source[row.doc_id]] = row.target
     assert len(found) == len(corpus.rows())
+    assert targets == pytest.approx(filled(sizes, dict(zip(["s1", "s2", "s3", None], (3, 1, 2, 3)))))
     assert sum(targets.values()) == pytest.approx(1.5 * sum(sizes.values()))
     free = [targets[s] / w for s, w in zip(["s1", "s2", "s3", None], (3, 1, 2, 3)) if targets[s] < 2 * sizes[s] - 1e-6]
     assert max(free) == pytest.approx(min(free))
@@ -61,6 +78,8 @@ def test_shards(spark, monkeypatch):
         assert row.grown_shard in (row.shard, 3)
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert len({(r.doc_id, r.shard) for r in found}) == len({r.doc_id for r in found})
+    texts = [(r[0], (r[1] or "").encode()) for r in corpus.rows()]
+    assert Counter((r.doc_id, r.size, r.text_crc32, r.law) for r in found) == Counter((i, len(t) + 1, zlib.crc32(t), "key") for i, t in texts)
 
 
 def test_shard_weights(spark):
