@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kgframe.llm.store import stored
+
 #: Label of a text that is null or has no letter.
 UNDETERMINED = "und"
 
@@ -146,8 +148,8 @@ def learn_languages(docs: DataFrame, docs_per_language: int = 2000, least_rate:
                 values, counts = np.unique(np.concatenate(grams), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(values), pa.string()), pa.array(values.view(np.int64)), pa.array(counts.astype(np.int64))], ["lang", "gram", "n"])
 
-    counts = (labelled.where(draw < F.element_at(rates, F.col("lang"))).select("lang", "text")
-              .mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")))
+    counts = stored(labelled.where(draw < F.element_at(rates, F.col("lang"))).select("lang", "text")
+                    .mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")), "ngram-counts")
     by_gram = counts.groupBy("gram").agg(F.collect_list(F.struct("lang", "n")).alias("uses"))  # one entry a language at most
     totals_seen = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     totals = {r["lang"]: r["total"] for r in totals_seen.collect()}
