@@ -17,7 +17,7 @@ from kgframe.session import stored
 
 # Steps of the rank iteration that one job runs. Within it the links are shuffled only once.
 RANK_STEPS = 8
-# Largest relative change over one such job at which the ranks count as settled.
+# How far, relative to the exact solution, settled ranks may be off.
 SETTLED = 2e-4
 
 
@@ -34,7 +34,8 @@ def item_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85) -> Data
     The walk follows a link with probability ``damping`` and else, or without a link, goes on at any
     item. Ranks are the solution of x = 1 + damping * (sum of x / out-links over the links to an item),
     scaled to a sum of 1: what leaks out where there is no link comes back to all alike. The
-    iteration only ever grows x, so it ends when no item grows any more."""
+    iteration only ever grows x, each time by about ``damping`` of the last growth, so it ends when all
+    the growth still to come is small."""
     out = edges.groupBy("source").agg((F.lit(damping) / F.count("*")).alias("share"))
     weighted = stored(edges.join(out, "source"), "weighted-links")
     ranks = stored(nodes.withColumn("x", F.lit(1.0)), "ranks")
@@ -46,7 +47,7 @@ def item_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85) -> Data
         grown = stored(grown.join(ranks.withColumnRenamed("x", "before"), "qid"), "ranks")
         change, total = grown.agg(F.max(1 - F.col("before") / F.col("x")), F.sum("x")).first()
         ranks = grown.drop("before")
-        if change is None or change <= SETTLED:
+        if change is None or change <= SETTLED * (1 - damping ** RANK_STEPS):
             break
     linked = edges.groupBy(F.col("target").alias("qid")).agg(F.count("*").alias("links_in"))
     return ranks.join(linked, "qid", "left").select("qid", (F.col("x") / F.lit(total)).alias("rank"), F.coalesce("links_in", F.lit(0)).alias("links_in"))

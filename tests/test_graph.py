@@ -96,3 +96,13 @@ def test_jobs_on_the_dump(spark):
     target = min(nodes, key=lambda v, n=edges: (-sum(b == v for _, b in n), v))
     assert {r.qid: (r.steps, r.next_qid) for r in jobs.item_connections(spark, folder).collect()} == steps_to(target, edges)
     assert jobs.class_cycles(spark, folder).columns == ["qid", "cycle", "classes"]
+
+
+def test_ranks_are_settled_whatever_the_growth_of_a_step(spark, monkeypatch):
+    """Two items that only link to each other settle as slowly as the damping allows."""
+    monkeypatch.setattr(graph, "RANK_STEPS", 1)
+    monkeypatch.setattr(graph, "SETTLED", 0.05)
+    nodes, edges = list(range(6)), {(0, 1), (1, 0)}
+    found = graph.item_rank(spark.createDataFrame([(n,) for n in nodes], "qid long"), spark.createDataFrame(sorted(edges), "source long, target long")).collect()
+    exact = exact_ranks(nodes, edges)
+    assert {r.qid: r["rank"] for r in found} == pytest.approx(exact, rel=0.05)
