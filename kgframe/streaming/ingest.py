@@ -21,9 +21,13 @@ DUMP_LINE_SCHEMA = T.StructType([
 ])
 
 
+# A batch takes all files that have arrived, up to this size: its fixed costs are then small beside its work.
+BATCH_BYTES = 1 << 30
+
+
 def _write_batch(out: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = D.parse_dump(batch).drop("json")
+        parsed = D.parse_dump(D.spread(batch)).drop("json")
         parsed.write.mode("overwrite").parquet(f"{out}/parsed/batch={batch_id}")
         written = batch.sparkSession.read.parquet(f"{out}/parsed/batch={batch_id}")
         D.entity_table_view(D.accepted_entities(written)).write.mode("overwrite").parquet(
@@ -40,10 +44,10 @@ def table_files(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
     return (table.toString(), "*.parquet") if files.getFileStatus(table).isDirectory() else (folder, table.getName())
 
 
-def stream_files(spark: SparkSession, source_dir: str, schema, glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
-    """The Parquet files of a folder as a stream."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .option("pathGlobFilter", glob).parquet(source_dir))
+def stream_files(spark: SparkSession, source_dir: str, schema, glob: str = "*.parquet", files_per_batch: int | None = 1) -> DataFrame:
+    """The Parquet files of a folder as a stream, in batches of so many files; None: of ``BATCH_BYTES``."""
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.schema(schema).option(*limit).option("pathGlobFilter", glob).parquet(source_dir)
 
 
 def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -55,7 +59,7 @@ def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def start_dump_stream(spark: SparkSession, source_dir: str, out: str, checkpoint: str,
-                      glob: str = "*.parquet", files_per_batch: int = 1, available_now: bool = True):
+                      glob: str = "*.parquet", files_per_batch: int | None = None, available_now: bool = True):
     """Start the streaming ingest of the Parquet dump line files in ``source_dir``."""
     lines = stream_files(spark, source_dir, DUMP_LINE_SCHEMA, glob, files_per_batch)
     writer = (lines.writeStream.foreachBatch(_write_batch(out))
