@@ -45,6 +45,6 @@ def request_stream_answers(spark: SparkSession, folder: str, out: str | None = N
     built = built or f"{out}/tables"
     build_lookup_tables(spark, folder, built)
     source_dir, glob = table_files(spark, folder, "lookup_requests")
-    requests = stream_files(spark, source_dir, REQUEST_SCHEMA, glob)
+    requests = stream_files(spark, source_dir, REQUEST_SCHEMA, glob, files_per_batch=None)
     start_answer_stream(requests, built, out, f"{out}/_checkpoint").awaitTermination()
     return read_batches(spark, f"{out}/answers", ANSWER_SCHEMA)
