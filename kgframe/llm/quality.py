@@ -12,10 +12,13 @@ import json
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kgframe.llm.store import stored
+
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 
@@ -69,31 +72,57 @@ class QualityModel:
         return F.when(F.size(hashes) == 0, 0.0).otherwise(total / F.greatest(2 * F.size(hashes) - 1, F.lit(1)))
 
 
-def learn_quality(docs: DataFrame, trusted: DataFrame, buckets: int = 10_000, most_trusted: int = 20_000,
-                  lost: float = 0.005) -> QualityModel:
-    """Estimate both multinomials and the threshold.
+def _quantile(scores: DataFrame, share: float) -> float | None:
+    """The exact quantile of the column ``score``, between neighbours by proportion; None without rows.
+
+    Scores are counted in narrow bins first, so only those beside the quantile meet in one task."""
+    a_bin = F.floor(F.col("score") * 1000)
+    bins = scores.groupBy(a_bin.alias("bin")).agg(F.count("*").alias("n")).orderBy("bin").collect()
+    if not bins:
+        return None
+    at = share * (sum(b["n"] for b in bins) - 1)
+    ends = list(accumulate(b["n"] for b in bins))
+    first, last = (next(i for i, end in enumerate(ends) if end > place) for place in (math.floor(at), math.ceil(at)))
+    before, size = ends[first] - bins[first]["n"], ends[last] - ends[first] + bins[first]["n"]
+    near = scores.where(a_bin.between(bins[first]["bin"], bins[last]["bin"]))
+    return near.agg(F.percentile("score", F.lit(min(1.0, (at - before) / max(1, size - 1))))).first()[0]
+
 
-    trusted: column ``doc_id``. About ``most_trusted`` of them, drawn by a hash of the id, stand for
-    the trusted texts; the corpus is counted in full. Half of them are counted for the trusted
-    multinomial. The threshold is the score that the share ``lost`` of the other half, texts that
-    the ratios have not seen, does not reach. Without trusted texts everything passes.
+def learn_quality(docs: DataFrame, trusted: DataFrame, buckets: int = 10_000, lost: float = 0.005) -> QualityModel:
+    """Estimate both multinomials and the threshold from all documents.
+
+    trusted: column ``doc_id``; all of them are counted for the trusted multinomial. The threshold is the
+    score that the share ``lost`` of the trusted texts does not reach. For it, the texts are halved by a
+    hash of the id and each half is scored by ratios from the other, which have not seen it. Without
+    trusted texts everything passes.
     """
-    ids = trusted.select("doc_id").where("doc_id is not null").distinct()
-    draw = F.pmod(F.xxhash64(F.lit("trusted"), "doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = F.broadcast(ids.where(draw < most_trusted / max(1, ids.count())).withColumn("counted", F.pmod(F.xxhash64(F.lit("half"), "doc_id"), F.lit(2)) == 0))  # bounded by most_trusted
-    counted = (docs.join(sample, "doc_id", "left").select("counted", F.explode(_with(word_hashes(F.col("text")), lambda h: ngram_buckets(h, buckets))).alias("bucket"))
-               .groupBy("bucket").agg(F.count("*").alias("all"), F.count_if("counted").alias("trusted")).collect())
-    every, good = [1.0] * buckets, [1.0] * buckets
-    for row in counted:
-        every[row["bucket"]] += row["all"]
-        good[row["bucket"]] += row["trusted"]
-    if sum(good) == buckets:
+    half = F.pmod(F.xxhash64(F.lit("half"), "doc_id"), F.lit(2))
+    ids = trusted.select("doc_id").where("doc_id is not null").distinct().withColumn("half", half)
+    # Stored, so that the large table of documents is joined once.
+    texts = stored(docs.select("doc_id", "text").join(ids, "doc_id").select("half", "text"), "trusted-texts")
+
+    def counts(df: DataFrame, *numbers: Column) -> list:
+        in_buckets = F.explode(_with(word_hashes(F.col("text")), lambda h: ngram_buckets(h, buckets)))
+        return df.withColumn("bucket", in_buckets).groupBy("bucket").agg(*numbers).collect()
+
+    every, first, second = ([1.0] * buckets for _ in range(3))
+    for bucket, n in counts(docs.select("text"), F.count("*")):
+        every[bucket] += n
+    for bucket, n, m in counts(texts, F.count_if(F.col("half") == 0), F.count_if(F.col("half") == 1)):
+        first[bucket] += n
+        second[bucket] += m
+    both = [a + b - 1 for a, b in zip(first, second)]
+    if sum(both) == buckets:
         return QualityModel((0.0,) * buckets, -math.inf)
-    scale = math.log(sum(every) / sum(good))
-    model = QualityModel(tuple(round(math.log(g / e) + scale, 6) for g, e in zip(good, every)), 0.0)
-    scores = docs.join(sample.where("not counted"), "doc_id").select(_with(word_hashes(F.col("text")), model.score).alias("score"))
-    threshold = scores.agg(F.percentile("score", F.lit(lost))).first()[0]
-    return QualityModel(model.ratios, -math.inf if threshold is None else threshold)
+
+    def model(good: list[float]) -> QualityModel:
+        scale = math.log(sum(every) / sum(good))
+        return QualityModel(tuple(round(math.log(g / e) + scale, 6) for g, e in zip(good, every)), 0.0)
+
+    by_other = lambda h: F.when(F.col("half") == 0, model(second).score(h)).otherwise(model(first).score(h))
+    scores = stored(texts.select(_with(word_hashes(F.col("text")), by_other).alias("score")), "trusted-scores")
+    threshold = _quantile(scores, lost)
+    return QualityModel(model(both).ratios, -math.inf if threshold is None else threshold)
 
 
 def judge_quality(docs: DataFrame, model: QualityModel, least_words: int = 50, most_repeated: float = 50) -> DataFrame:

@@ -196,15 +196,26 @@ def test_quality_scores_follow_the_likelihood_ratio(spark):
         pair = lambda a, b: xxhash.xxh64_intdigest(b.to_bytes(8, "little"), xxhash.xxh64_intdigest(a.to_bytes(8, "little"), 42))
         found[doc_id] = [h % buckets for h in hashes + [pair(a, b) for a, b in zip(hashes, hashes[1:])]]
     every = Counter(b for some in found.values() for b in some)
-    good = Counter(b for doc_id, some in found.items() if half.get(doc_id) for b in some)
-    scale = math.log((buckets + every.total()) / (buckets + good.total()))
-    scores = {i: sum(math.log((good[b] + 1) / (every[b] + 1)) + scale for b in some) / max(1, len(some)) for i, some in found.items()}
+
+    def scored(counted) -> dict:
+        good = Counter(b for doc_id, some in found.items() if counted(doc_id) for b in some)
+        scale = math.log((buckets + every.total()) / (buckets + good.total()))
+        return {i: sum(math.log((good[b] + 1) / (every[b] + 1)) + scale for b in some) / max(1, len(some)) for i, some in found.items()}
     rows = by_id(quality.judge_quality(docs, model))
-    assert {i: r.score for i, r in rows.items()} == pytest.approx(scores, abs=1e-5)
-    assert model.threshold == pytest.approx(np.quantile([scores[i] for i, counted in half.items() if not counted], 0.25), abs=1e-5)
+    assert {i: r.score for i, r in rows.items()} == pytest.approx(scored(lambda i: i in half), abs=1e-5)
+    by_half = {h: scored(lambda i: half.get(i) == h) for h in (True, False)}
+    assert model.threshold == pytest.approx(np.quantile([by_half[not h][i] for i, h in half.items()], 0.25), abs=1e-5)
     assert all(r.kept == (not r.base_failed and r.score >= model.threshold) for r in rows.values())
 
 
+@pytest.mark.parametrize("share", [0, 0.005, 0.3, 1])
+def test_quantile_of_all_scores(spark, share):
+    rng = random.Random(4)
+    for scores in ([rng.gauss(0, 1) for _ in range(500)] + [0.25] * 300, [1.5], [-2.0, 3.0]):
+        found = quality._quantile(spark.createDataFrame([(x,) for x in scores], "score double"), share)
+        assert found == pytest.approx(np.quantile(scores, share), abs=1e-9)
+
+
 def test_quality_tells_symbol_junk_from_prose(spark):
     rng = random.Random(5)
     prose = [(i, corpus.words(rng, 80, "abcd"), "en", "s", "k", 1, 1) for i in range(60)]
