@@ -21,6 +21,8 @@ from kgframe.llm.store import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
+#: Bits of the bitmaps in which trusted ids are marked, for each id.
+BITS_PER_ID = 32
 
 
 def _with(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -88,6 +90,19 @@ def _quantile(scores: DataFrame, share: float) -> float | None:
     return near.agg(F.percentile("score", F.lit(min(1.0, (at - before) / max(1, size - 1))))).first()[0]
 
 
+def _marked(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` with ``marked``: true where ``ids`` has the id, and for about one other id in ``BITS_PER_ID``.
+
+    The hashes of the ids are set in bitmaps that go to every task, so the texts stay where they are.
+    The bitmaps take 32 MB at most; beyond some 8 million ids, more of the others are marked."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(min(1 << 28, max(1, BITS_PER_ID * ids.count()))))
+    part, at = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    bitmaps = ids.groupBy(part.alias("part")).agg(F.bitmap_construct_agg(at).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("long")
+    marked = F.col("doc_id").isNotNull() & F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False))
+    return docs.join(F.broadcast(bitmaps), part == F.col("part"), "left").select(*docs.columns, marked.alias("marked"))
+
+
 def learn_quality(docs: DataFrame, trusted: DataFrame, buckets: int = 10_000, lost: float = 0.005) -> QualityModel:
     """Estimate both multinomials and the threshold from all documents.
 
@@ -96,21 +111,28 @@ def learn_quality(docs: DataFrame, trusted: DataFrame, buckets: int = 10_000, lo
     hash of the id and each half is scored by ratios from the other, which have not seen it. Without
     trusted texts everything passes.
     """
+    ids = trusted.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType)).where("doc_id is not null").distinct()
     half = F.pmod(F.xxhash64(F.lit("half"), "doc_id"), F.lit(2))
-    ids = trusted.select("doc_id").where("doc_id is not null").distinct().withColumn("half", half)
-    # Stored, so that the large table of documents is joined once.
-    texts = stored(docs.select("doc_id", "text").join(ids, "doc_id").select("half", "text"), "trusted-texts")
-
-    def counts(df: DataFrame, *numbers: Column) -> list:
+    texts = _marked(docs.select("doc_id", "text"), ids).withColumn("half", half)
+    # Texts marked by chance are counted with the trusted ones and then taken off again: they are few,
+    # so that hardly any text is shuffled.
+    marked = texts.where("marked").drop("marked")
+    others = stored(marked.select("doc_id").join(ids, "doc_id", "left_anti").distinct(), "marked-by-chance")
+    by_chance = _marked(marked, others).where("marked").join(others, "doc_id", "left_semi")
+
+    def counts(df: DataFrame) -> list:
         in_buckets = F.explode(_with(word_hashes(F.col("text")), lambda h: ngram_buckets(h, buckets)))
-        return df.withColumn("bucket", in_buckets).groupBy("bucket").agg(*numbers).collect()
+        in_half = [F.count_if(F.col("marked") & (F.col("half") == i)) for i in (0, 1)]
+        return df.select("marked", "half", in_buckets.alias("bucket")).groupBy("bucket").agg(F.count("*"), *in_half).collect()
 
     every, first, second = ([1.0] * buckets for _ in range(3))
-    for bucket, n in counts(docs.select("text"), F.count("*")):
+    for bucket, n, in_first, in_second in counts(texts):
         every[bucket] += n
-    for bucket, n, m in counts(texts, F.count_if(F.col("half") == 0), F.count_if(F.col("half") == 1)):
-        first[bucket] += n
-        second[bucket] += m
+        first[bucket] += in_first
+        second[bucket] += in_second
+    for bucket, _, in_first, in_second in counts(by_chance):
+        first[bucket] -= in_first
+        second[bucket] -= in_second
     both = [a + b - 1 for a, b in zip(first, second)]
     if sum(both) == buckets:
         return QualityModel((0.0,) * buckets, -math.inf)
@@ -120,7 +142,8 @@ def learn_quality(docs: DataFrame, trusted: DataFrame, buckets: int = 10_000, lo
         return QualityModel(tuple(round(math.log(g / e) + scale, 6) for g, e in zip(good, every)), 0.0)
 
     by_other = lambda h: F.when(F.col("half") == 0, model(second).score(h)).otherwise(model(first).score(h))
-    scores = stored(texts.select(_with(word_hashes(F.col("text")), by_other).alias("score")), "trusted-scores")
+    scored = marked.select("doc_id", _with(word_hashes(F.col("text")), by_other).alias("score"))
+    scores = stored(scored.join(ids, "doc_id", "left_semi").select("score"), "trusted-scores")
     threshold = _quantile(scores, lost)
     return QualityModel(model(both).ratios, -math.inf if threshold is None else threshold)
 

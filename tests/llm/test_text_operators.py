@@ -7,6 +7,7 @@ import random
 import re
 import sys
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -16,6 +17,7 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 import corpus
 
 from kgframe.llm import decontamination, language, lines, quality, simhash, substrings, tokens
+from kgframe.session import checkpoint_root
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
 
@@ -208,6 +210,34 @@ def test_quality_scores_follow_the_likelihood_ratio(spark):
     assert all(r.kept == (not r.base_failed and r.score >= model.threshold) for r in rows.values())
 
 
+@pytest.mark.parametrize("bits_per_id", [1, 32])
+def test_quality_marks_all_trusted_ids_and_few_others(spark, monkeypatch, bits_per_id):
+    monkeypatch.setattr(quality, "BITS_PER_ID", bits_per_id)
+    docs = spark.range(-3000, 3000).selectExpr("if(id = 7, null, id) doc_id", "'a' text")
+    found = quality._marked(docs, docs.where("doc_id % 3 = 0").where("doc_id is not null").select("doc_id")).collect()
+    assert len(found) == 6000 and all(r.marked for r in found if r.doc_id is not None and r.doc_id % 3 == 0)
+    by_chance = sum(r.marked for r in found if r.doc_id is None or r.doc_id % 3)
+    assert by_chance == pytest.approx(4000 * (1 - math.exp(-1 / bits_per_id)), rel=0.3)
+    assert not any(r.marked for r in found if r.doc_id is None)
+
+
+def test_quality_model_is_free_of_texts_marked_by_chance(spark, monkeypatch):
+    docs = corpus.table(spark)
+    model = quality.learn_quality(docs, docs.where("doc_id % 2 = 0"), buckets=1 << 10, lost=0.25)
+    monkeypatch.setattr(quality, "BITS_PER_ID", 1)  # marks many of the others
+    assert quality.learn_quality(docs, docs.where("doc_id % 2 = 0"), buckets=1 << 10, lost=0.25) == model
+
+
+def test_quality_learns_without_a_copy_of_the_texts(spark):
+    rng = random.Random(8)
+    docs = corpus.table(spark, [(i, " ".join(f"{rng.getrandbits(64):x}" for _ in range(500)), "en", "s", "k", 1, 1) for i in range(100)])
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    size = lambda: sum(p.stat().st_size for p in root.rglob("*.parquet"))
+    before = size()
+    quality.learn_quality(docs, docs.where("doc_id < 90"))
+    assert size() - before < 100_000  # the texts have 850 kB
+
+
 @pytest.mark.parametrize("share", [0, 0.005, 0.3, 1])
 def test_quantile_of_all_scores(spark, share):
     rng = random.Random(4)
